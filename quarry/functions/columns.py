@@ -29,12 +29,12 @@ def map_lookup(c: str | Column, mapping: dict) -> Column:
 
 def utc_date(c: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), col_of(c).cast("timestamp_ntz")))
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), col_of(c).cast("timestamp_ntz")))
 
 
 def wall_clock(c: str | Column, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone``, as a timestamp without zone."""
-    return F.convert_timezone(F.lit(zone), col_of(c).cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit(zone), col_of(c).cast("timestamp_ntz"))
 
 
 def floor_to_multiple(c: str | Column, step: int) -> Column:

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators that compose Spark built-ins into reusable steps."""
