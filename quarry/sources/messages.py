@@ -82,8 +82,8 @@ def decode_trades(records: DataFrame) -> DataFrame:
     and lower-cased is buy or sell, a JSON integer amount and a payload time.
     ``profit`` is the amount, negated for sells.
     """
-    raw = payload_text()
-    p = F.from_json(raw, TRADE_SCHEMA)
+    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), TRADE_SCHEMA)})
+    raw, p = F.col("raw"), F.col("_p")
     side = F.lower(F.trim(p["type"]))
     amount = p["amount"]
     event_time = parse_payload_time(p["time"])
@@ -97,7 +97,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
         F.when(side == "sell", -amount).otherwise(amount).alias("profit"),
         event_time.alias("event_time"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        raw.alias("raw"),
+        raw,
     )
 
 
@@ -111,8 +111,8 @@ def valid_trades(msgs: DataFrame) -> DataFrame:
 
 def decode_hosts(records: DataFrame) -> DataFrame:
     """Typed host-start columns and a ``valid`` flag (digit id and a payload time)."""
-    raw = payload_text()
-    p = F.from_json(raw, HOST_SCHEMA)
+    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), HOST_SCHEMA)})
+    raw, p = F.col("raw"), F.col("_p")
     host_id = digit_id(p["id"])
     start_time = parse_payload_time(p["start_time"])
     return records.select(
@@ -122,7 +122,7 @@ def decode_hosts(records: DataFrame) -> DataFrame:
         p["service"].alias("service"),
         start_time.alias("start_time"),
         F.coalesce(host_id.isNotNull() & start_time.isNotNull(), F.lit(False)).alias("valid"),
-        raw.alias("raw"),
+        raw,
     )
 
 
@@ -133,8 +133,8 @@ def valid_hosts(msgs: DataFrame) -> DataFrame:
 
 def decode_logins(records: DataFrame) -> DataFrame:
     """Typed login columns and a ``valid`` flag (digit ids and a payload time)."""
-    raw = payload_text()
-    p = F.from_json(raw, LOGIN_SCHEMA)
+    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), LOGIN_SCHEMA)})
+    raw, p = F.col("raw"), F.col("_p")
     staff_id = digit_id(p["id"])
     host_id = digit_id(p["host_id"])
     login_time = parse_payload_time(p["login"])
@@ -146,7 +146,7 @@ def decode_logins(records: DataFrame) -> DataFrame:
         host_id.alias("host_id"),
         login_time.alias("login_time"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        raw.alias("raw"),
+        raw,
     )
 
 

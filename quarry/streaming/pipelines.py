@@ -1,0 +1,46 @@
+"""Streaming pipelines over landed message topics: decode, de-duplicate, enrich, aggregate."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.sources.messages import RECORD_KEY, decode_hosts, decode_logins, decode_trades
+
+# Copies of a landed record share partition, offset and arrival time; an hour of
+# arrival time bounds the state that remembers them.
+REDELIVERY_WINDOW = "1 hour"
+
+
+def distinct_stream_records(msgs: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Drop re-delivered copies of a record with state bounded by an arrival watermark."""
+    return (msgs.withWatermark("msg_ts", window)
+            .dropDuplicates([*RECORD_KEY, "msg_ts"]))
+
+
+def stream_trades(msgs: DataFrame, keep_invalid: bool = False) -> DataFrame:
+    """Decoded trades of a message stream (one row per record); invalid ones dropped."""
+    decoded = decode_trades(distinct_stream_records(msgs))
+    if keep_invalid:
+        return decoded
+    return decoded.filter("valid").drop("valid", "raw")
+
+
+def stream_logins(msgs: DataFrame) -> DataFrame:
+    return decode_logins(distinct_stream_records(msgs)).filter("valid").drop("valid", "raw")
+
+
+def stream_hosts(msgs: DataFrame) -> DataFrame:
+    return decode_hosts(distinct_stream_records(msgs)).filter("valid").drop("valid", "raw")
+
+
+def signed_totals(trades: DataFrame, *keys) -> DataFrame:
+    """Net position, bought and sold amounts, trade count and last event per key."""
+    return trades.groupBy(*keys).agg(
+        F.sum("profit").cast("bigint").alias("net"),
+        F.coalesce(F.sum(F.when(F.col("side") == "buy", F.col("amount"))), F.lit(0)).cast("bigint")
+        .alias("bought"),
+        F.coalesce(F.sum(F.when(F.col("side") == "sell", F.col("amount"))), F.lit(0)).cast("bigint")
+        .alias("sold"),
+        F.count("*").alias("trades"),
+        F.max("event_time").alias("last_event"))
