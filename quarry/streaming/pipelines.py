@@ -12,26 +12,35 @@ from quarry.sources.messages import RECORD_KEY, decode_hosts, decode_logins, dec
 REDELIVERY_WINDOW = "1 hour"
 
 
-def distinct_stream_records(msgs: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop re-delivered copies of a record with state bounded by an arrival watermark."""
-    return (msgs.withWatermark("msg_ts", window)
-            .dropDuplicates([*RECORD_KEY, "msg_ts"]))
+def distinct_stream_records(rows: DataFrame, time_col: str = "msg_ts",
+                            delay: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Drop re-delivered copies of a record with state bounded by a watermark on ``time_col``.
 
+    Copies are identical rows, so any of their time columns (arrival or a decoded
+    event time) can carry the watermark; a job declares the one it needs once.
+    """
+    return rows.withWatermark(time_col, delay).dropDuplicates([*RECORD_KEY, time_col])
 
-def stream_trades(msgs: DataFrame, keep_invalid: bool = False) -> DataFrame:
-    """Decoded trades of a message stream (one row per record); invalid ones dropped."""
-    decoded = decode_trades(distinct_stream_records(msgs))
+
+def stream_trades(msgs: DataFrame, keep_invalid: bool = False, time_col: str = "msg_ts",
+                  delay: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Decoded trades of a message stream, one row per record; invalid ones dropped."""
+    decoded = decode_trades(msgs)
     if keep_invalid:
-        return decoded
-    return decoded.filter("valid").drop("valid", "raw")
+        return distinct_stream_records(decoded, time_col, delay)
+    return distinct_stream_records(decoded.filter("valid").drop("valid", "raw"), time_col, delay)
 
 
-def stream_logins(msgs: DataFrame) -> DataFrame:
-    return decode_logins(distinct_stream_records(msgs)).filter("valid").drop("valid", "raw")
+def stream_logins(msgs: DataFrame, time_col: str = "msg_ts", delay: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Decoded valid logins of a message stream, one row per record."""
+    valid = decode_logins(msgs).filter("valid").drop("valid", "raw")
+    return distinct_stream_records(valid, time_col, delay)
 
 
-def stream_hosts(msgs: DataFrame) -> DataFrame:
-    return decode_hosts(distinct_stream_records(msgs)).filter("valid").drop("valid", "raw")
+def stream_hosts(msgs: DataFrame, time_col: str = "msg_ts", delay: str = REDELIVERY_WINDOW) -> DataFrame:
+    """Decoded valid host starts of a message stream, one row per record."""
+    valid = decode_hosts(msgs).filter("valid").drop("valid", "raw")
+    return distinct_stream_records(valid, time_col, delay)
 
 
 def signed_totals(trades: DataFrame, *keys) -> DataFrame:
