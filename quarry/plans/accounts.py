@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import map_lookup, normalized_kind, wall_clock
 from quarry.operators.relational import latest_per_key
-from quarry.session import use_utc
-from quarry.sources.tables import read_table
+from quarry.session import use_utc, work_dir
+from quarry.sources.tables import read_table, stream_table
+from quarry.streaming import sinks
 
 # Operation categories; the second label is spelled as the downstream reports expect.
 OP_CATEGORIES = {"debit": "transactional", "credit": "transactional", "view": "non-transctional"}
@@ -132,6 +133,28 @@ def late_arrivals(spark: SparkSession, root: str, late_after_s: int = 3600) -> D
                  F.floor(F.max("_delay") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s")))
 
 
+def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming debit and credit totals per account and UTC day, kept current in update mode.
+
+    Re-landed copies are dropped with state bounded by an arrival watermark; the
+    day aggregate has no watermark of its own, so a late operation still revises
+    its day.
+    """
+    use_utc(spark)
+    ops = (stream_table(spark, root, "account_ops")
+           .withWatermark("recorded_at", "1 hour")
+           .dropDuplicates(["op_id", "recorded_at"])
+           .withColumn("op_kind", normalized_kind("operation"))
+           .filter(F.col("op_kind").isin("debit", "credit") & F.col("amount").isNotNull()))
+    totals = (ops.groupBy("accno", F.window("op_ts", "1 day").alias("d"))
+              .agg(F.sum(F.when(F.col("op_kind") == "debit", F.col("amount")).otherwise(0)).alias("debits"),
+                   F.sum(F.when(F.col("op_kind") == "credit", F.col("amount")).otherwise(0)).alias("credits"))
+              .select("accno", F.col("d.start").alias("day_start"), "debits", "credits"))
+    out = work_dir(spark, "account-daily")
+    sinks.to_batches(totals, f"{out}/batches", f"{out}/checkpoint", "update", "account_daily_totals")
+    return sinks.latest_from_batches(spark, f"{out}/batches", ["accno", "day_start"])
+
+
 # DuckDB statements of the same results, used to check the jobs above.
 _OPS = "SELECT *, lower(trim(operation)) AS op_kind FROM (SELECT DISTINCT * FROM account_ops)"
 
@@ -210,3 +233,11 @@ SELECT CAST(op_ts AS DATE) AS day, count(*) AS ops, count(*) FILTER (WHERE delay
        CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_s
 FROM o GROUP BY 1
 """
+
+DAILY_TOTALS_STREAM_SQL = f"""
+SELECT accno, CAST(CAST(op_ts AS DATE) AS TIMESTAMPTZ) AS day_start,
+       CAST(coalesce(sum(amount) FILTER (WHERE op_kind = 'debit'), 0) AS BIGINT) AS debits,
+       CAST(coalesce(sum(amount) FILTER (WHERE op_kind = 'credit'), 0) AS BIGINT) AS credits
+FROM ({_OPS}) WHERE op_kind IN ('debit', 'credit') AND amount IS NOT NULL
+GROUP BY 1, 2
+"""
