@@ -405,3 +405,38 @@ FROM staff
 """
 
 PARTITIONED_CATALOG_SQL = "SELECT country, dept, count(*) AS staff FROM staff GROUP BY country, dept"
+
+
+DB_LIMITS = {"name": 10, "city": 30}
+
+
+def db_isolate_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which change rows a constrained staff table accepts, and why the others are rejected.
+
+    Target: staff_id primary key, name varchar(10) not null, city varchar(30),
+    salary. Rows are judged in order of changed_at, then change_id.
+    """
+    from quarry.operators.quarantine import judge
+    changes = read_table(spark, root, "staff_changes")
+    judged = judge(changes, "staff_id", CHANGE_ORDER, ["name"], DB_LIMITS)
+    return judged.select("change_id", "staff_id", "outcome", "reason")
+
+
+def it_staff_reload(spark: SparkSession, root: str) -> DataFrame:
+    """The rows a truncating reload puts into the staff table of the 'it' department."""
+    return _staff(spark, root).filter(F.col("dept") == "it").select("staff_id", "name", "country")
+
+
+DB_ISOLATE_SQL = """
+WITH j AS (SELECT *, CASE WHEN name IS NULL THEN 'null_name'
+                          WHEN length(name) > 10 OR coalesce(length(city), 0) > 30 THEN 'too_long' END AS r
+           FROM staff_changes),
+f AS (SELECT staff_id, arg_min(change_id, (changed_at, change_id)) AS first_id FROM j WHERE r IS NULL GROUP BY 1)
+SELECT j.change_id, j.staff_id,
+       CASE WHEN coalesce(r, CASE WHEN j.change_id = f.first_id THEN NULL ELSE 'duplicate_key' END) IS NULL
+            THEN 'written' ELSE 'rejected' END AS outcome,
+       coalesce(r, CASE WHEN j.change_id = f.first_id THEN NULL ELSE 'duplicate_key' END) AS reason
+FROM j LEFT JOIN f ON j.staff_id = f.staff_id
+"""
+
+IT_RELOAD_SQL = "SELECT staff_id, name, country FROM staff WHERE dept = 'it'"

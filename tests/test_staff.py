@@ -57,3 +57,19 @@ def test_multi_pivot_counts(spark, small):
     got = sum(v or 0 for r in wide.collect() for v in list(r)[1:])
     assert got == want
     assert all(v is None or v > 0 for r in wide.collect() for v in list(r)[1:])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_db_verdicts(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same_rows(S.db_isolate_verdicts(spark, root), duck(root), S.DB_ISOLATE_SQL)
+    assert_same_rows(S.it_staff_reload(spark, root), duck(root), S.IT_RELOAD_SQL)
+
+
+def test_pending_rows_resume(spark, small):
+    from quarry.operators.quarantine import pending
+    v = S.db_isolate_verdicts(spark, small)
+    written = v.filter("outcome = 'written'").limit(5)
+    quarantined = v.filter("outcome = 'rejected'").limit(3)
+    left = pending(v, written, quarantined, ["change_id"])
+    assert left.count() == v.count() - written.count() - quarantined.count()
