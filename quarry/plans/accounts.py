@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import map_lookup, normalized_kind, wall_clock
+from quarry.operators.neighbors import centred_mean, with_neighbors
 from quarry.operators.relational import latest_per_key
 from quarry.session import use_utc, work_dir
 from quarry.sources.tables import read_table, stream_table
@@ -55,12 +56,16 @@ def trailing_spend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
 
 
 def credit_moving_avg(spark: SparkSession, root: str) -> DataFrame:
-    """Centred 3-credit moving average per account (half up) and gap to the largest credit."""
+    """Centred 3-credit moving average per account (half up) and gap to the largest credit.
+
+    Neighbouring credits are found within (account, hour) pieces and across their
+    edges, so a very busy account is spread over its hours instead of one task.
+    """
     credits = (distinct_ops(spark, root)
                .filter((F.col("op_kind") == "credit") & F.col("amount").isNotNull()))
     largest = credits.groupBy("accno").agg(F.max("amount").alias("_max"))
-    w = Window.partitionBy("accno").orderBy("op_ts", "op_id").rowsBetween(-1, 1)
-    return (credits.withColumn("moving_avg", F.round(F.avg("amount").over(w)).cast("bigint"))
+    paired = with_neighbors(credits, "accno", ["op_ts", "op_id"], "amount", F.date_trunc("hour", "op_ts"))
+    return (paired.withColumn("moving_avg", F.round(centred_mean("amount")).cast("bigint"))
             .join(largest, "accno")
             .select("op_id", "accno", "amount", "moving_avg", (F.col("_max") - F.col("amount")).alias("gap")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import floor_to_multiple, initial_mask, utc_date
 from quarry.functions.names import register_name_cleaner
 from quarry.operators import dimensions, reshape
+from quarry.operators.ranking import histogram_rank
 from quarry.operators.relational import join_row_counts, latest_per_key, membership, subtract_keys
 from quarry.session import use_utc, work_dir
 from quarry.sources import export
@@ -79,15 +80,16 @@ def unpivot_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Salary rank, position, department maximum and gap to it, within each dept."""
-    dept = Window.partitionBy("dept")
-    order = dept.orderBy(F.desc_nulls_last("salary"))
-    dept_max = F.max("salary").over(dept)
-    return _staff(spark, root).select(
-        "staff_id", "dept", "salary", dept_max.alias("dept_max"),
-        (dept_max - F.col("salary")).alias("gap"),
-        F.rank().over(order).alias("sal_rank"),
-        F.row_number().over(dept.orderBy(F.desc_nulls_last("salary"), "staff_id")).alias("row_no"))
+    """Salary rank, position, department maximum and gap to it, within each dept.
+
+    Ranks come from a (dept, salary) histogram rather than a window over each
+    department, so no task has to hold a whole department.
+    """
+    ranked = histogram_rank(_staff(spark, root), "dept", "salary", "staff_id", descending=True)
+    return ranked.select(
+        "staff_id", "dept", "salary", F.col("_group_max").alias("dept_max"),
+        (F.col("_group_max") - F.col("salary")).alias("gap"),
+        F.col("_rank").alias("sal_rank"), F.col("_row_number").alias("row_no"))
 
 
 def top_paid_per_dept(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
