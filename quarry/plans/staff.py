@@ -241,9 +241,35 @@ def partitioned_catalog(spark: SparkSession, root: str) -> DataFrame:
      .saveAsTable(f"{db}.staff_bucketed"))
     cols = ", ".join(staff.columns)
     spark.sql(f"INSERT OVERWRITE TABLE {db}.staff_bucketed SELECT {cols} FROM {db}.staff_ext")
+    described = [r[0] for r in catalog_description(spark, f"{db}.staff_ext").collect()]
+    if described != ["country", "dept"]:
+        raise RuntimeError(f"external table has partition columns {described}")
     return spark.sql(f"SELECT country, dept, count(*) AS staff FROM {db}.staff_ext GROUP BY country, dept")
 
 
+def catalog_description(spark: SparkSession, db_table: str) -> DataFrame:
+    """Partition columns of a catalog table, from ``DESCRIBE TABLE EXTENDED``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {db_table}").collect()
+    parts, in_parts = [], False
+    for r in described:
+        name = (r["col_name"] or "").strip()
+        if name == "# Partition Information":
+            in_parts = True
+            continue
+        if in_parts:
+            if not name or name.startswith("#"):
+                if parts:
+                    break
+                continue
+            parts.append(name)
+    return spark.createDataFrame([(p,) for p in parts], "partition_column string")
+
+
+def folder_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Query a partitioned Parquet folder directly by path, with no table registered."""
+    return spark.sql(f"SELECT country, dept, count(*) AS staff FROM parquet.`{folder}` GROUP BY country, dept")
+
+
 # DuckDB statements of the same results, used to check the jobs above.
 GEO_ROLLUP_SQL = """
 SELECT country, city, CAST(grouping(country, city) AS INTEGER) AS level, count(*) AS staff,
