@@ -46,3 +46,44 @@ def pending(source: DataFrame, written: DataFrame, quarantined: DataFrame, key:
     """Source rows neither written nor quarantined yet, so a rerun resumes where it failed."""
     done = written.select(*key).unionByName(quarantined.select(*key)).distinct()
     return source.join(done, list(key), "left_anti")
+
+
+def isolate_rejected(df: DataFrame, write, written_keys, key: Sequence[str],
+                     connection_errors: tuple = (ConnectionError, OSError), max_attempts: int = 256) -> DataFrame:
+    """Write ``df`` with ``write(part)``; bisect parts the sink refuses until single rows remain.
+
+    Before retrying a part, rows whose key ``written_keys()`` already reports are
+    removed (a failed write may have committed some partitions). Connection errors
+    are re-raised, never quarantined. Returns the refused rows with the error text.
+    Meant for what the set-based checks cannot foresee; each attempt is one job.
+    """
+    cols = [F.col(c) for c in df.columns]
+    todo = [(df, 0)]
+    refused: list[DataFrame] = []
+    attempts = 0
+    while todo:
+        part, depth = todo.pop()
+        if attempts:
+            part = part.join(written_keys().select(*key).distinct(), list(key), "left_anti")
+        if part.isEmpty():
+            continue
+        attempts += 1
+        if attempts > max_attempts:
+            raise RuntimeError("too many refused writes to isolate; check the target")
+        try:
+            write(part)
+        except connection_errors:
+            raise
+        except Exception as err:
+            if part.limit(2).count() == 1:
+                refused.append(part.withColumn("error", F.lit(str(err).splitlines()[0][:300])))
+                continue
+            half = F.pmod(F.xxhash64(*cols, F.lit(depth)), F.lit(2))
+            todo.append((part.filter(half == 0), depth + 1))
+            todo.append((part.filter(half == 1), depth + 1))
+    if not refused:
+        return df.withColumn("error", F.lit(None).cast("string")).limit(0)
+    out = refused[0]
+    for r in refused[1:]:
+        out = out.unionByName(r)
+    return out
