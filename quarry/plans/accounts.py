@@ -21,9 +21,16 @@ OP_CATEGORIES = {"debit": "transactional", "credit": "transactional", "view": "n
 PIVOT_KINDS = ["credit", "debit", "view", "other"]
 
 
-def distinct_ops(spark: SparkSession, root: str) -> DataFrame:
-    return (read_table(spark, root, "account_ops").dropDuplicates(["op_id"])
-            .withColumn("op_kind", normalized_kind("operation")))
+def distinct_ops(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Each operation once, with ``op_kind``; ``where`` filters before the de-duplicating shuffle.
+
+    Re-landed copies are identical rows, so filtering first keeps the result and
+    shuffles only the rows a job needs.
+    """
+    ops = read_table(spark, root, "account_ops").withColumn("op_kind", normalized_kind("operation"))
+    if where is not None:
+        ops = ops.filter(where)
+    return ops.dropDuplicates(["op_id"])
 
 
 def op_category(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +50,7 @@ def trailing_spend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     spread over its days.
     """
     use_utc(spark)
-    debits = (distinct_ops(spark, root)
-              .filter((F.col("op_kind") == "debit") & F.col("amount").isNotNull())
+    debits = (distinct_ops(spark, root, (F.col("op_kind") == "debit") & F.col("amount").isNotNull())
               .select("op_id", "accno", "amount", "recorded_at", F.to_date("op_ts").alias("day")))
     spread = debits.select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"))
     bucket = Window.partitionBy("accno", "bucket_day").orderBy("recorded_at", "op_id", "k")
@@ -61,8 +67,7 @@ def credit_moving_avg(spark: SparkSession, root: str) -> DataFrame:
     Neighbouring credits are found within (account, hour) pieces and across their
     edges, so a very busy account is spread over its hours instead of one task.
     """
-    credits = (distinct_ops(spark, root)
-               .filter((F.col("op_kind") == "credit") & F.col("amount").isNotNull()))
+    credits = distinct_ops(spark, root, (F.col("op_kind") == "credit") & F.col("amount").isNotNull())
     largest = credits.groupBy("accno").agg(F.max("amount").alias("_max"))
     paired = with_neighbors(credits, "accno", ["op_ts", "op_id"], "amount", F.date_trunc("hour", "op_ts"))
     return (paired.withColumn("moving_avg", F.round(centred_mean("amount")).cast("bigint"))
@@ -79,7 +84,7 @@ def op_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def key_folds(spark: SparkSession, root: str) -> DataFrame:
     """Per-account count, sum and sorted amounts of (accno, amount) pairs, and share of all."""
-    pairs = distinct_ops(spark, root).filter(F.col("amount").isNotNull()).select("accno", "amount")
+    pairs = distinct_ops(spark, root, F.col("amount").isNotNull()).select("accno", "amount")
     grand = pairs.agg(F.sum("amount")).scalar()
     return (pairs.groupBy("accno")
             .agg(F.count("*").alias("pairs"), F.sum("amount").alias("total"),
