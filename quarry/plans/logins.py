@@ -16,6 +16,8 @@ from quarry.streaming import sinks, upsert
 from quarry.streaming.pipelines import stream_hosts, stream_logins
 
 JOIN_WATERMARK = "30 minutes"
+# One host can receive a quarter of all logins; inner joins spread each host over this many tasks.
+JOIN_SALTS = 8
 LOGIN_KEYS = ["staff_id", "host_id", "login_time"]
 
 
@@ -141,11 +143,22 @@ def _renamed(hosts: DataFrame, logins_: DataFrame):
     return h, lg
 
 
-def host_login_join(spark: SparkSession, root: str) -> DataFrame:
+def _salted(h: DataFrame, lg: DataFrame, salts: int):
+    """Logins spread over ``salts`` by record position; each host start copied once per salt.
+
+    Every login meets exactly one copy of each start of its host, so an inner
+    join keeps its rows while a hot host's logins split over ``salts`` tasks.
+    """
+    lg = lg.withColumn("_salt", F.pmod(F.xxhash64("login_partition", "login_offset"), F.lit(salts)).cast("int"))
+    h = h.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return h, lg
+
+
+def host_login_join(spark: SparkSession, root: str, salts: int = JOIN_SALTS) -> DataFrame:
     """Stream-stream inner equi-join of host starts and logins on host id, many to many."""
-    h, lg = _renamed(_host_stream(spark, root, "start_time", JOIN_WATERMARK),
-                     _login_stream(spark, root, "login_time", JOIN_WATERMARK))
-    joined = h.join(lg, F.col("h_host_id") == F.col("l_host_id")).select(
+    h, lg = _salted(*_renamed(_host_stream(spark, root, "start_time", JOIN_WATERMARK),
+                              _login_stream(spark, root, "login_time", JOIN_WATERMARK)), salts)
+    joined = h.join(lg, (F.col("h_host_id") == F.col("l_host_id")) & (h["_salt"] == lg["_salt"])).select(
         "host_partition", "host_offset", "login_partition", "login_offset",
         F.col("h_host_id").alias("host_id"), "service", "start_time", "staff_id", "login_time")
     out = work_dir(spark, "host-login")
@@ -159,20 +172,24 @@ def interval_condition(within: str = "15 minutes"):
             & (F.col("login_time") <= F.col("start_time") + F.expr(f"INTERVAL {within}")))
 
 
-def interval_join(hosts: DataFrame, logins_: DataFrame, how: str = "inner") -> DataFrame:
+def interval_join(hosts: DataFrame, logins_: DataFrame, how: str = "inner", salts: int = 1) -> DataFrame:
     """Logins on a host within 15 minutes after its start; state bounded by both watermarks.
 
     Both inputs carry event-time watermarks (start_time and login_time), so with
-    the time condition Spark can evict state on either side.
+    the time condition Spark can evict state on either side. Inner joins may be
+    salted; an outer join keeps one copy of each start and is not.
     """
     h, lg = _renamed(hosts, logins_)
+    if how == "inner" and salts > 1:
+        h, lg = _salted(h, lg, salts)
+        return h.join(lg, interval_condition() & (h["_salt"] == lg["_salt"]), how)
     return h.join(lg, interval_condition(), how)
 
 
 def host_login_interval_join(spark: SparkSession, root: str) -> DataFrame:
     """Time-bounded stream-stream inner join of host starts with the logins that follow them."""
     joined = interval_join(_host_stream(spark, root, "start_time", JOIN_WATERMARK),
-                           _login_stream(spark, root, "login_time", JOIN_WATERMARK)).select(
+                           _login_stream(spark, root, "login_time", JOIN_WATERMARK), salts=JOIN_SALTS).select(
         "host_partition", "host_offset", "login_partition", "login_offset",
         F.col("h_host_id").alias("host_id"), "start_time", "login_time")
     out = work_dir(spark, "host-login-interval")

@@ -76,8 +76,19 @@ def latest_from_batches(spark: SparkSession, path: str, keys: Sequence[str]) ->
     return latest_per_key(rows, keys, ["_batch"]).select(*cols)
 
 
+def partition_ids(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Integer values of the ``name=<value>`` folders directly under ``path`` (a listing, no scan)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = name + "="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def last_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Final table of a complete-mode query: the rows of its last batch."""
-    rows = spark.read.parquet(path)
-    last = rows.agg(F.max("_batch")).scalar()
-    return rows.filter(F.col("_batch") == last).drop("_batch")
+    """Final table of a complete-mode query: the rows of its last batch (only that folder is read)."""
+    last = partition_ids(spark, path, "_batch")[-1]
+    return spark.read.parquet(f"{path}/_batch={last}")

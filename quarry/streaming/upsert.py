@@ -14,14 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.streaming.sinks import partition_ids
+
 
 def current_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Rows of the newest version (optionally the newest below ``before``)."""
-    versions = spark.read.parquet(table)
-    if before is not None:
-        versions = versions.filter(F.col("_v") < before)
-    latest = versions.agg(F.max("_v")).first()[0]
-    return spark.read.parquet(table).filter(F.col("_v") == latest).drop("_v")
+    """Rows of the newest version (optionally the newest below ``before``); one folder is read."""
+    versions = [v for v in partition_ids(spark, table, "_v") if before is None or v < before]
+    return spark.read.parquet(f"{table}/_v={versions[-1]}")
 
 
 def seed(df: DataFrame, table: str) -> None:
