@@ -26,5 +26,7 @@ def clean_name(names: pd.Series) -> pd.Series:
 
 def register_name_cleaner(spark: SparkSession, sql_name: str = "clean_name") -> str:
     """Register the cleaner under ``sql_name`` for use in SQL and ``F.expr``."""
+    from quarry.session import ship_package
+    ship_package(spark)
     spark.udf.register(sql_name, clean_name)
     return sql_name

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import salted_join, sized_broadcast
-from quarry.session import use_utc, work_dir
+from quarry.session import ship_package, use_utc, work_dir
 from quarry.sources.messages import RECORD_KEY, TRADE_SCHEMA, distinct_records, payload_text, valid_trades
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
@@ -330,6 +330,7 @@ ALERT_SCHEMA = ("msg_partition int, msg_offset bigint, symbol string, side strin
 
 def large_alerts(spark: SparkSession, root: str, threshold: int = 500) -> DataFrame:
     """Alerts for trades of ``threshold`` units or more through a per-row sink, read back once per record."""
+    ship_package(spark)
     out = work_dir(spark, "trade-alerts")
     big = _trade_stream(spark, root).filter(F.col("amount") >= threshold).select(
         "msg_partition", "msg_offset", "symbol", "side", "amount", "event_time")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.columns import normalized_kind
+from quarry.session import ship_package
 
 EPOCH = dt.date(1970, 1, 1)
 OUTPUT_SCHEMA = "op_id long, accno string, day date, spend_7d long"
@@ -55,6 +56,7 @@ def trailing_debit_spend(ops: DataFrame, arrival_delay: str = "1 hour") -> DataF
     Re-landed copies are dropped first (state bounded by the arrival watermark,
     which also drives the expiry of idle accounts).
     """
+    ship_package(ops.sparkSession)
     debits = (ops.withWatermark("recorded_at", arrival_delay)
               .dropDuplicates(["op_id", "recorded_at"])
               .withColumn("op_kind", normalized_kind("operation"))
