@@ -13,7 +13,7 @@ from quarry.session import use_utc, work_dir
 from quarry.sources.messages import decode_hosts, distinct_records, valid_logins
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import sinks, upsert
-from quarry.streaming.pipelines import stream_hosts, stream_logins
+from quarry.streaming.topics import stream_hosts, stream_logins
 
 JOIN_WATERMARK = "30 minutes"
 # One host can receive a quarter of all logins; inner joins spread each host over this many tasks.

@@ -18,7 +18,7 @@ from quarry.session import ship_package, use_utc, work_dir
 from quarry.sources.messages import RECORD_KEY, TRADE_SCHEMA, distinct_records, payload_text, valid_trades
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
-from quarry.streaming.pipelines import signed_totals, stream_trades
+from quarry.streaming.topics import signed_totals, stream_trades
 
 INSTRUMENT_LIMIT = 100_000
 SEED = 42

@@ -1,4 +1,4 @@
-"""Streaming pipelines over landed message topics: decode, de-duplicate, enrich, aggregate."""
+"""Streams of landed message topics: decode, de-duplicate and total."""
 
 from __future__ import annotations
 

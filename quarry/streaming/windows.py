@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.streaming.pipelines import stream_trades
+from quarry.streaming.topics import stream_trades
 
 
 def trade_windows(msgs: DataFrame, size: str, slide: str | None = None, delay: str = "15 minutes",
