@@ -316,3 +316,29 @@ SELECT hs.msg_partition AS host_partition, hs.msg_offset AS host_offset, hs.host
 FROM hs LEFT JOIN lg ON hs.host_id = lg.host_id
  AND login_time BETWEEN start_time AND start_time + INTERVAL 15 MINUTE
 """
+
+
+def staff_version_at_login(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid login with the type-2 staff version valid on the login's UTC day.
+
+    A point-in-time join: equal staff_id and s_dt <= day < e_dt. A login with no
+    valid version keeps NULL attributes; if versions overlap, the latest start
+    wins (a partial aggregate per login, so no login group is large).
+    """
+    from quarry.operators.relational import latest_per_key
+    lg = logins(spark, root).withColumn("_day", F.to_date("login_time"))
+    dim = read_table(spark, root, "staff_dim").select(
+        F.col("staff_id").alias("_sid"), "name", "city", "s_dt", "e_dt")
+    cond = ((lg["staff_id"] == dim["_sid"]) & (dim["s_dt"] <= lg["_day"]) & (lg["_day"] < dim["e_dt"]))
+    matched = lg.join(dim, cond, "left").select(
+        "msg_partition", "msg_offset", "staff_id", "login_time", "name", "city", "s_dt")
+    return latest_per_key(matched, ["msg_partition", "msg_offset"], [F.coalesce("s_dt", F.lit("0001-01-01").cast("date"))])
+
+
+STAFF_VERSION_AT_LOGIN_SQL = f"""WITH {VALID_LOGINS_CTE},
+m AS (SELECT lg.msg_partition, lg.msg_offset, lg.staff_id, lg.login_time, d.name, d.city, d.s_dt
+      FROM lg LEFT JOIN staff_dim d ON d.staff_id = lg.staff_id
+       AND d.s_dt <= CAST(lg.login_time AS DATE) AND CAST(lg.login_time AS DATE) < d.e_dt)
+SELECT * FROM m
+QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY s_dt DESC NULLS LAST) = 1
+"""

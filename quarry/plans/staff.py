@@ -468,3 +468,43 @@ FROM j LEFT JOIN f ON j.staff_id = f.staff_id
 """
 
 IT_RELOAD_SQL = "SELECT staff_id, name, country FROM staff WHERE dept = 'it'"
+
+
+def dim_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Validity problems of the type-2 dimension, one row per key and kind of problem.
+
+    Kinds: ``bad_interval`` (e_dt not after s_dt), ``overlap`` (a version starts
+    before the previous one ends), ``multiple_open`` (more than one 'Y' row) and
+    ``open_not_last`` (an open row that is not the key's latest version).
+    Windows run per key, which holds a handful of versions.
+    """
+    dim = read_table(spark, root, "staff_dim")
+    by_key = Window.partitionBy("staff_id")
+    ordered = by_key.orderBy("s_dt")
+    flagged = dim.select(
+        "staff_id",
+        (F.col("e_dt") <= F.col("s_dt")).alias("bad_interval"),
+        (F.col("s_dt") < F.lag("e_dt").over(ordered)).alias("overlap"),
+        ((F.col("is_active") == "Y") & (F.count(F.when(F.col("is_active") == "Y", 1)).over(by_key) > 1))
+        .alias("multiple_open"),
+        ((F.col("is_active") == "Y") & (F.col("s_dt") < F.max("s_dt").over(by_key))).alias("open_not_last"))
+    kinds = ["bad_interval", "overlap", "multiple_open", "open_not_last"]
+    problems = flagged.select("staff_id", F.explode(F.array(*[
+        F.when(F.col(k), F.lit(k)) for k in kinds])).alias("problem")).filter(F.col("problem").isNotNull())
+    return problems.groupBy("staff_id", "problem").agg(F.count("*").alias("rows"))
+
+
+DIM_QUALITY_SQL = """
+WITH f AS (SELECT staff_id,
+                  e_dt <= s_dt AS bad_interval,
+                  coalesce(s_dt < lag(e_dt) OVER (PARTITION BY staff_id ORDER BY s_dt), false) AS overlap,
+                  is_active = 'Y' AND count(*) FILTER (WHERE is_active = 'Y') OVER (PARTITION BY staff_id) > 1
+                    AS multiple_open,
+                  is_active = 'Y' AND s_dt < max(s_dt) OVER (PARTITION BY staff_id) AS open_not_last
+           FROM staff_dim),
+p AS (SELECT staff_id, 'bad_interval' AS problem FROM f WHERE bad_interval
+      UNION ALL SELECT staff_id, 'overlap' FROM f WHERE overlap
+      UNION ALL SELECT staff_id, 'multiple_open' FROM f WHERE multiple_open
+      UNION ALL SELECT staff_id, 'open_not_last' FROM f WHERE open_not_last)
+SELECT staff_id, problem, count(*) AS rows FROM p GROUP BY 1, 2
+"""
