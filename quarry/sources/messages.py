@@ -104,14 +104,14 @@ def decode_trades(records: DataFrame) -> DataFrame:
 def valid_trades(msgs: DataFrame) -> DataFrame:
     """Distinct records decoded as trades, invalid ones left out.
 
-    Copies of a record are identical, so decoding and dropping invalid records
-    happen before the de-duplicating shuffle, which then moves only the compact
-    decoded columns of valid trades.
+    The de-duplicating shuffle moves only the record key, payload and arrival
+    time; parsing then runs spread over the shuffle's partitions, whatever the
+    layout of the landed files.
     """
-    return distinct_records(
-        decode_trades(msgs).filter("valid")
-        .select("msg_partition", "msg_offset", "symbol", "side", "amount", "profit",
-                "event_time", F.col("msg_ts").alias("arrival_time")))
+    return (decode_trades(distinct_records(msgs.select(*RECORD_KEY, "msg_value", "msg_ts")))
+            .filter("valid")
+            .select("msg_partition", "msg_offset", "symbol", "side", "amount", "profit",
+                    "event_time", F.col("msg_ts").alias("arrival_time")))
 
 
 def decode_hosts(records: DataFrame) -> DataFrame:
@@ -132,8 +132,9 @@ def decode_hosts(records: DataFrame) -> DataFrame:
 
 
 def valid_hosts(msgs: DataFrame) -> DataFrame:
-    """Distinct valid host starts; decoded and filtered before the de-duplicating shuffle."""
-    return distinct_records(decode_hosts(msgs).filter("valid").drop("valid", "raw"))
+    """Distinct valid host starts, parsed after the de-duplicating shuffle."""
+    return (decode_hosts(distinct_records(msgs.select(*RECORD_KEY, "msg_value", "msg_ts")))
+            .filter("valid").drop("valid", "raw"))
 
 
 def decode_logins(records: DataFrame) -> DataFrame:
@@ -156,5 +157,6 @@ def decode_logins(records: DataFrame) -> DataFrame:
 
 
 def valid_logins(msgs: DataFrame) -> DataFrame:
-    """Distinct valid logins; decoded and filtered before the de-duplicating shuffle."""
-    return distinct_records(decode_logins(msgs).filter("valid").drop("valid", "raw"))
+    """Distinct valid logins, parsed after the de-duplicating shuffle."""
+    return (decode_logins(distinct_records(msgs.select(*RECORD_KEY, "msg_value", "msg_ts")))
+            .filter("valid").drop("valid", "raw"))
