@@ -105,9 +105,13 @@ def scd2_apply(dim: DataFrame, latest: DataFrame, key: str, tracked: Sequence[st
               F.when(changed, F.lit(as_of)).otherwise(F.col("e_dt")),
               F.when(changed, F.lit("N")).otherwise(F.col("is_active")))
     new = row("_x_", F.lit(as_of), F.lit(open_end), F.lit("Y"))
-    versions = F.filter(F.array(F.when(is_open, old), F.when(opens_new, new)), lambda v: v.isNotNull())
-    updated = j.select(key, F.explode(versions).alias("v")).select(key, "v.*")
-    return closed.select(*dim.columns).unionByName(updated.select(*dim.columns))
+    kept = j.filter(is_open).select(key, old.alias("v")).select(key, "v.*")
+    # A key with several differing open rows still opens one version; the join
+    # already partitions by key, so this de-duplication adds no shuffle.
+    opened = (j.filter(opens_new).select(key, new.alias("v")).dropDuplicates([key])
+              .select(key, "v.*"))
+    return (closed.select(*dim.columns).unionByName(kept.select(*dim.columns))
+            .unionByName(opened.select(*dim.columns)))
 
 
 def high_water_mark(spark: SparkSession, target_path: str, column: str):

@@ -135,3 +135,15 @@ def test_scd1_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == [(1, "late", 12), (2, "b", 20), (3, "c", 30)]
     twice = dimensions.scd1_upsert(once, ch, ["k"], ["name", "v"], ["seq"])
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_scd2_opens_one_version_per_key(spark):
+    # Made-up dimension with two open rows for key 7, both differing from the change.
+    dim = spark.createDataFrame([
+        (7, "eve", "a", dt.date(2020, 1, 1), dimensions.OPEN_END, "Y"),
+        (7, "eve", "b", dt.date(2021, 1, 1), dimensions.OPEN_END, "Y"),
+    ], "staff_id long, name string, city string, s_dt date, e_dt date, is_active string")
+    changes = spark.createDataFrame([(7, "eve", "c")], "staff_id long, name string, city string")
+    rows = dimensions.scd2_apply(dim, changes, "staff_id", ["name", "city"], dt.date(2024, 4, 1)).collect()
+    assert sum(1 for r in rows if r["is_active"] == "Y") == 1
+    assert len(rows) == 3
