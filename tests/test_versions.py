@@ -55,3 +55,15 @@ def test_restore_keeps_old_versions_readable(spark, small):
     versioned.restore(spark, path, 1)
     assert sorted(versioned.read(spark, path, 2).collect()) == v2
     assert versioned.latest_version(spark, path) == 4
+
+
+def test_summary_and_manifest(spark, small):
+    from quarry.session import work_dir
+    path = V.load_staff_versions(spark, small)
+    s = versioned.summary(spark, path).first()
+    files = {r["path"] for r in versioned.detail(spark, path).collect()}
+    assert s["version"] == 3 and s["files"] == len(files) and s["bytes"] > 0
+    assert s["partition_columns"] == "dept"
+    target = versioned.write_manifest(spark, path, work_dir(spark, "manifest"))
+    listed = {r[0] for r in spark.read.text(target).collect()}
+    assert listed == files
