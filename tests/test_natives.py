@@ -148,3 +148,9 @@ def test_sql_forms(spark, people):
     spark.udf.register("plus_one", lambda x: None if x is None else x + 1, "long")
     assert spark.sql("SELECT plus_one(id) AS p FROM people_v WHERE id = 4").first()["p"] == 5
     assert any(t.name == "people_v" for t in spark.catalog.listTables())
+
+
+def test_arrow_python_udf(spark, people):
+    shout = F.udf(lambda s: None if s is None else s.upper() + "!", "string", useArrow=True)
+    got = sorted((r["id"], r["s"]) for r in people.select("id", shout("name").alias("s")).distinct().collect())
+    assert got == [(1, "ANN!"), (2, "BOB!"), (4, None)]

@@ -62,3 +62,17 @@ def test_sliding_windows_cover_three_slots(spark, small):
     total = got.agg(F.sum("trades")).first()[0]
     n = duck(small).execute(f"WITH {TR.VALID_TRADES_CTE} SELECT count(*) FROM t").fetchone()[0]
     assert total == 3 * n
+
+
+def test_processing_time_trigger_drains_and_stops(spark, small):
+    from quarry.sources.tables import stream_table
+    base = work_dir(spark, "test-interval")
+    stream = stream_table(spark, small, "trade_msgs").select("msg_partition", "msg_offset")
+    q = sinks.to_parquet(stream, f"{base}/out", f"{base}/ckpt", "test_interval", processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    rows = duck(small).execute("SELECT count(*) FROM trade_msgs").fetchone()[0]
+    assert spark.read.parquet(f"{base}/out").count() == rows
