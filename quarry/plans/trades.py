@@ -276,22 +276,35 @@ def window_analytics(spark: SparkSession, root: str) -> DataFrame:
                              .rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("day_running"))
 
 
+def start_archive_and_counts(spark: SparkSession, source: DataFrame, out: str,
+                             which=("archive", "minutes")) -> list:
+    """Start the raw archive and the per-minute count on one trade stream, each named and checkpointed.
+
+    Each query has its own checkpoint under ``out``, so either can be stopped and
+    restarted alone; ``which`` picks the queries to start.
+    """
+    queries = []
+    if "archive" in which:
+        archive = (source.withWatermark("msg_ts", "1 hour").dropDuplicates([*RECORD_KEY, "msg_ts"])
+                   .select(*RECORD_KEY, "msg_ts", payload_text().alias("payload")))
+        queries.append(sinks.to_parquet(archive, f"{out}/archive", f"{out}/checkpoint-archive",
+                                        "trade_raw_archive", wait=False))
+    if "minutes" in which:
+        counts = (stream_trades(source).groupBy(F.window("event_time", "1 minute").alias("w"))
+                  .agg(F.count("*").alias("trades"))
+                  .select(F.col("w.start").alias("minute_start"), "trades"))
+        queries.append(sinks.to_batches(counts, f"{out}/minutes", f"{out}/checkpoint-minutes", "update",
+                                        "trade_minute_counts", wait=False))
+    for q in queries:
+        sinks.finish(q)
+    return queries
+
+
 def multi_sink(spark: SparkSession, root: str) -> DataFrame:
     """One trade stream feeding a raw archive and a per-minute count, each with its own checkpoint."""
     use_utc(spark)
-    source = stream_table(spark, root, "trade_msgs")
     out = work_dir(spark, "trade-multi")
-    archive = (source.withWatermark("msg_ts", "1 hour").dropDuplicates([*RECORD_KEY, "msg_ts"])
-               .select(*RECORD_KEY, "msg_ts", payload_text().alias("payload")))
-    counts = (stream_trades(source).groupBy(F.window("event_time", "1 minute").alias("w"))
-              .agg(F.count("*").alias("trades"))
-              .select(F.col("w.start").alias("minute_start"), "trades"))
-    q1 = sinks.to_parquet(archive, f"{out}/archive", f"{out}/checkpoint-archive", "trade_raw_archive",
-                          wait=False)
-    q2 = sinks.to_batches(counts, f"{out}/minutes", f"{out}/checkpoint-minutes", "update",
-                          "trade_minute_counts", wait=False)
-    sinks.finish(q1)
-    sinks.finish(q2)
+    start_archive_and_counts(spark, stream_table(spark, root, "trade_msgs"), out)
     return sinks.latest_from_batches(spark, f"{out}/minutes", ["minute_start"])
 
 

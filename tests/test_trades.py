@@ -103,3 +103,18 @@ def test_reencoded_messages_parse_back(spark, small):
         w = want[(r["src_partition"], r["src_offset"])]
         assert bytes(r["key"]).decode() == w[2]
         assert (v["symbol"], v["side"], v["amount"], v["profit"], v["event_time"]) == w[2:]
+
+
+def test_multi_sink_queries_restart_alone(spark, small):
+    from quarry.session import work_dir
+    from quarry.sources.tables import stream_table
+    from quarry.streaming import sinks
+    out = work_dir(spark, "test-multi")
+    TR.start_archive_and_counts(spark, stream_table(spark, small, "trade_msgs"), out)
+    TR.start_archive_and_counts(spark, stream_table(spark, small, "trade_msgs"), out, which=("minutes",))
+    TR.start_archive_and_counts(spark, stream_table(spark, small, "trade_msgs"), out, which=("archive",))
+    assert_same_rows(sinks.latest_from_batches(spark, f"{out}/minutes", ["minute_start"]), duck(small),
+                     TR.MULTI_SINK_SQL)
+    records = duck(small).execute("SELECT count(DISTINCT (msg_partition, msg_offset)) FROM trade_msgs").fetchone()[0]
+    archive = spark.read.parquet(f"{out}/archive")
+    assert archive.count() == records
