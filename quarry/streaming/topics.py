@@ -22,25 +22,36 @@ def distinct_stream_records(rows: DataFrame, time_col: str = "msg_ts",
     return rows.withWatermark(time_col, delay).dropDuplicates([*RECORD_KEY, time_col])
 
 
+def _decoded(msgs: DataFrame, decode, time_col: str, delay: str, keep_invalid: bool = False) -> DataFrame:
+    """De-duplicate records and decode them, parsing after the shuffle when possible.
+
+    With an arrival-time watermark the raw records are de-duplicated first, so
+    parsing runs spread over the shuffle's partitions; an event-time watermark
+    needs the parsed time, so parsing comes first.
+    """
+    if time_col == "msg_ts":
+        rows = decode(distinct_stream_records(msgs.select(*RECORD_KEY, "msg_value", "msg_ts"), time_col, delay))
+        return rows if keep_invalid else rows.filter("valid").drop("valid", "raw")
+    rows = decode(msgs)
+    if not keep_invalid:
+        rows = rows.filter("valid").drop("valid", "raw")
+    return distinct_stream_records(rows, time_col, delay)
+
+
 def stream_trades(msgs: DataFrame, keep_invalid: bool = False, time_col: str = "msg_ts",
                   delay: str = REDELIVERY_WINDOW) -> DataFrame:
     """Decoded trades of a message stream, one row per record; invalid ones dropped."""
-    decoded = decode_trades(msgs)
-    if keep_invalid:
-        return distinct_stream_records(decoded, time_col, delay)
-    return distinct_stream_records(decoded.filter("valid").drop("valid", "raw"), time_col, delay)
+    return _decoded(msgs, decode_trades, time_col, delay, keep_invalid)
 
 
 def stream_logins(msgs: DataFrame, time_col: str = "msg_ts", delay: str = REDELIVERY_WINDOW) -> DataFrame:
     """Decoded valid logins of a message stream, one row per record."""
-    valid = decode_logins(msgs).filter("valid").drop("valid", "raw")
-    return distinct_stream_records(valid, time_col, delay)
+    return _decoded(msgs, decode_logins, time_col, delay)
 
 
 def stream_hosts(msgs: DataFrame, time_col: str = "msg_ts", delay: str = REDELIVERY_WINDOW) -> DataFrame:
     """Decoded valid host starts of a message stream, one row per record."""
-    valid = decode_hosts(msgs).filter("valid").drop("valid", "raw")
-    return distinct_stream_records(valid, time_col, delay)
+    return _decoded(msgs, decode_hosts, time_col, delay)
 
 
 def signed_totals(trades: DataFrame, *keys) -> DataFrame:
