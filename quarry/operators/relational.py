@@ -18,10 +18,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     combines it map-side before the shuffle and a hot key costs one row per task,
     not all of its rows in one task.
     """
-    cols = [c for c in df.columns]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), order).alias("_row"))
+            .agg(F.max_by(F.struct(*df.columns), order).alias("_row"))
             .select("_row.*"))
 
 
