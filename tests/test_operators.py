@@ -147,3 +147,34 @@ def test_scd2_opens_one_version_per_key(spark):
     rows = dimensions.scd2_apply(dim, changes, "staff_id", ["name", "city"], dt.date(2024, 4, 1)).collect()
     assert sum(1 for r in rows if r["is_active"] == "Y") == 1
     assert len(rows) == 3
+
+
+def test_offset_values_match_lag_lead_with_nulls(spark):
+    from quarry.operators.neighbors import with_offset_values
+    rnd = random.Random(11)
+    rows = []
+    for i in range(500):
+        key = "hot" if rnd.random() < 0.4 else f"s{rnd.randint(0, 6)}"
+        ts = T0 + dt.timedelta(hours=rnd.choice([0, 1, 2, 30, 31, 100, 240]), minutes=rnd.randint(0, 59))
+        rows.append((i, key, ts, None if rnd.random() < 0.15 else rnd.randint(0, 200)))
+    # Days holding a single reading of a series, between busier days.
+    rows += [(1000 + d, "s1", T0 + dt.timedelta(days=20 + 2 * d), d) for d in range(5)]
+    df = spark.createDataFrame(rows, "id long, key string, ts timestamp, t int")
+    w = Window.partitionBy("key").orderBy("ts", "id")
+    want = df.select("id", F.lag("t", 2, -1).over(w).alias("b"), F.lead("t", 2, -1).over(w).alias("a"))
+    got = with_offset_values(df, ["key"], ["ts", "id"], "t", F.date_trunc("day", "ts"), 2, -1).select(
+        "id", F.col("_back").alias("b"), F.col("_ahead").alias("a"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_histogram_range_counts_match_range_frames(spark):
+    from quarry.operators.ranking import histogram_range_counts
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["x", "y"]), rnd.choice([None, 5, 10, 12, 20, 31, 40, 55])) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, g string, t int")
+    w = Window.partitionBy("g").orderBy("t")
+    nn = df.filter("t IS NOT NULL")
+    want = nn.select("id", F.count("*").over(w.rangeBetween(-10, 20)).alias("near"),
+                     F.count("*").over(w.rangeBetween(Window.unboundedPreceding, 20)).alias("upto"))
+    got = histogram_range_counts(nn, ["g"], "t", {"near": (-10, 20), "upto": (None, 20)}).select("id", "near", "upto")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
