@@ -508,3 +508,19 @@ p AS (SELECT staff_id, 'bad_interval' AS problem FROM f WHERE bad_interval
       UNION ALL SELECT staff_id, 'open_not_last' FROM f WHERE open_not_last)
 SELECT staff_id, problem, count(*) AS rows FROM p GROUP BY 1, 2
 """
+
+
+def daily_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch day, the latest change of each staff id that day: the set a daily load applies.
+
+    Ties on changed_at go to the greatest change_id. One partial aggregate per
+    (day, staff_id), so a busy id is no hot spot.
+    """
+    changes = read_table(spark, root, "staff_changes")
+    return latest_per_key(changes, ["batch_day", "staff_id"], CHANGE_ORDER).select(*changes.columns)
+
+
+DAILY_CHANGE_SET_SQL = """
+SELECT * FROM staff_changes
+QUALIFY row_number() OVER (PARTITION BY batch_day, staff_id ORDER BY changed_at DESC, change_id DESC) = 1
+"""

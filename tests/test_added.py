@@ -31,3 +31,9 @@ def test_dim_quality_finds_each_problem(spark, tmp_path_factory):
         .write.parquet(f"{folder}/staff_dim.parquet")
     got = {(r["staff_id"], r["problem"]) for r in S.dim_quality(spark, folder).collect()}
     assert got == {(1, "bad_interval"), (2, "overlap"), (3, "multiple_open"), (3, "open_not_last")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_change_set(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same_rows(S.daily_change_set(spark, root), duck(root), S.DAILY_CHANGE_SET_SQL)
