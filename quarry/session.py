@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "quarry", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time, adaptive execution and the UI off."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with UTC time, adaptive execution and the UI off.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and job outputs
+    when the cluster does not set ``spark.checkpoint.dir`` itself.
+    """
     builder = SparkSession.builder.appName(app)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -34,13 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, staged tables and stream sinks under it, never on a
-    machine-local path. The setting must be present; tests set their own.
+    machine-local path. Without the setting, the folder given to
+    ``SparkContext.setCheckpointDir`` is used.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return base.rstrip("/")
 
 
