@@ -118,3 +118,15 @@ def test_multi_sink_queries_restart_alone(spark, small):
     records = duck(small).execute("SELECT count(DISTINCT (msg_partition, msg_offset)) FROM trade_msgs").fetchone()[0]
     archive = spark.read.parquet(f"{out}/archive")
     assert archive.count() == records
+
+
+def test_strict_read_returns_rows_on_clean_payloads(spark, small, tmp_path_factory):
+    con = duck(small)
+    clean = con.execute(
+        f"WITH {TR.VALID_TRADES_CTE} SELECT msg_partition, msg_offset FROM t").fetchall()
+    folder = str(tmp_path_factory.mktemp("clean"))
+    keys = spark.createDataFrame(clean, "msg_partition int, msg_offset long")
+    msgs = spark.read.parquet(f"{small}/trade_msgs.parquet").join(keys, ["msg_partition", "msg_offset"])
+    msgs.write.parquet(f"{folder}/trade_msgs.parquet")
+    rows = TR.json_strict_read(spark, folder).collect()
+    assert len(rows) == len(clean) and all(r["id"] is not None for r in rows)
