@@ -14,17 +14,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: every Parquet file of it that lands is new input.
 
-    A stream source must be a folder, so the folder is watched with a file-name
-    filter. The schema is taken from the files present, as a stream needs one
-    declared up front.
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from its parent folder through a
+    file-name filter. The schema is taken from the files present, as a stream
+    needs one declared up front.
     """
-    schema = read_table(spark, root, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(root, name)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

@@ -76,3 +76,12 @@ def test_processing_time_trigger_drains_and_stops(spark, small):
         q.stop()
     rows = duck(small).execute("SELECT count(*) FROM trade_msgs").fetchone()[0]
     assert spark.read.parquet(f"{base}/out").count() == rows
+
+
+def test_stream_table_reads_folder_tables(spark, small):
+    from quarry.sources.tables import stream_table
+    base = work_dir(spark, "test-folder-table")
+    spark.read.parquet(f"{small}/trade_msgs.parquet").repartition(4).write.parquet(f"{base}/trade_msgs.parquet")
+    out = work_dir(spark, "test-folder-out")
+    sinks.to_parquet(stream_table(spark, base, "trade_msgs", max_files_per_trigger=2), f"{out}/d", f"{out}/c", "folder_t")
+    assert spark.read.parquet(f"{out}/d").count() == spark.read.parquet(f"{small}/trade_msgs.parquet").count()
