@@ -331,7 +331,13 @@ class AlertWriter:
     def close(self, error) -> None:
         if error is None and self.lines:
             import pyarrow.fs as pafs
-            fs, path = pafs.FileSystem.from_uri(self.path if "://" in self.path else "file://" + self.path)
+            target = self.path
+            if target.startswith("file:"):
+                target = "/" + target[len("file:"):].lstrip("/")
+            if "://" in target:
+                fs, path = pafs.FileSystem.from_uri(target)
+            else:
+                fs, path = pafs.LocalFileSystem(), target
             fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
             with fs.open_output_stream(path) as f:
                 f.write(("\n".join(self.lines) + "\n").encode())
