@@ -85,3 +85,24 @@ def test_stream_table_reads_folder_tables(spark, small):
     out = work_dir(spark, "test-folder-out")
     sinks.to_parquet(stream_table(spark, base, "trade_msgs", max_files_per_trigger=2), f"{out}/d", f"{out}/c", "folder_t")
     assert spark.read.parquet(f"{out}/d").count() == spark.read.parquet(f"{small}/trade_msgs.parquet").count()
+
+
+def test_update_mode_restart_gives_same_final_table(spark, small):
+    from quarry.streaming.topics import signed_totals, stream_trades
+    base = work_dir(spark, "test-restart-update")
+    msgs = spark.read.parquet(f"{small}/trade_msgs.parquet")
+    lo, hi = msgs.agg(F.min("msg_ts"), F.max("msg_ts")).first()
+    mid = lo + (hi - lo) / 2
+    # Land the older half, run, land the newer half, restart from the checkpoint.
+    msgs.filter(F.col("msg_ts") < F.lit(mid)).coalesce(1).write.parquet(f"{base}/landing/a")
+
+    def run():
+        source = ingest.landed_files(spark, f"{base}/landing/*", "parquet", ingest.MESSAGE_SCHEMA, max_files=1)
+        sinks.to_batches(signed_totals(stream_trades(source), "symbol"), f"{base}/out", f"{base}/ckpt",
+                         "update", "restart_update")
+
+    run()
+    msgs.filter(F.col("msg_ts") >= F.lit(mid)).coalesce(1).write.parquet(f"{base}/landing/b")
+    run()
+    got = sinks.latest_from_batches(spark, f"{base}/out", ["symbol"])
+    assert_same_rows(got, duck(small), TR.RUNNING_TOTAL_SQL)
