@@ -152,10 +152,10 @@ def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     ops = (stream_table(spark, root, "account_ops")
-           .withWatermark("recorded_at", "1 hour")
-           .dropDuplicates(["op_id", "recorded_at"])
            .withColumn("op_kind", normalized_kind("operation"))
-           .filter(F.col("op_kind").isin("debit", "credit") & F.col("amount").isNotNull()))
+           .filter(F.col("op_kind").isin("debit", "credit") & F.col("amount").isNotNull())
+           .withWatermark("recorded_at", "1 hour")
+           .dropDuplicates(["op_id", "recorded_at"]))
     totals = (ops.groupBy("accno", F.window("op_ts", "1 day").alias("d"))
               .agg(F.sum(F.when(F.col("op_kind") == "debit", F.col("amount")).otherwise(0)).alias("debits"),
                    F.sum(F.when(F.col("op_kind") == "credit", F.col("amount")).otherwise(0)).alias("credits"))

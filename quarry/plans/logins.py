@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import sized_broadcast
 from quarry.session import use_utc, work_dir
 from quarry.sources.messages import decode_hosts, distinct_records, valid_logins
 from quarry.sources.tables import read_table, stream_table
@@ -38,9 +39,19 @@ def _host_stream(spark: SparkSession, root: str, time_col: str = "msg_ts",
     return stream_hosts(stream_table(spark, root, "host_msgs"), time_col, delay)
 
 
+def _roster(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """Roster columns for a stream-static join: broadcast when its row count is within the bound.
+
+    Streams get no adaptive re-planning, so without the broadcast every
+    micro-batch would shuffle the static side again; beyond the bound it is a
+    shuffled join.
+    """
+    return sized_broadcast(read_table(spark, root, "staff").select(*cols))
+
+
 def staff_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Stream-static join of valid logins with the roster's name and department."""
-    staff = read_table(spark, root, "staff").select("staff_id", "name", "dept")
+    staff = _roster(spark, root, "staff_id", "name", "dept")
     stream = _login_stream(spark, root).join(staff, "staff_id").select(
         "msg_partition", "msg_offset", "staff_id", "name", "dept", "host_id", "login_time")
     out = work_dir(spark, "login-enrich")
@@ -50,7 +61,7 @@ def staff_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_staff(spark: SparkSession, root: str) -> DataFrame:
     """Stream-preserving outer join: every valid login, flagged when the roster lacks its id."""
-    staff = read_table(spark, root, "staff").select("staff_id", "name", F.lit(True).alias("_known"))
+    staff = _roster(spark, root, "staff_id", "name").withColumn("_known", F.lit(True))
     stream = _login_stream(spark, root).join(staff, "staff_id", "left").select(
         "msg_partition", "msg_offset", "staff_id", "name",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
