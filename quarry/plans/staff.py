@@ -244,6 +244,10 @@ def partitioned_catalog(spark: SparkSession, root: str) -> DataFrame:
     described = [r[0] for r in catalog_description(spark, f"{db}.staff_ext").collect()]
     if described != ["country", "dept"]:
         raise RuntimeError(f"external table has partition columns {described}")
+    by_path = spark.sql(f"SELECT count(*) FROM parquet.`{base}/files`").first()[0]
+    by_table = spark.sql(f"SELECT count(*) FROM {db}.staff_ext").first()[0]
+    if by_path != by_table:
+        raise RuntimeError(f"folder holds {by_path} rows, external table shows {by_table}")
     return spark.sql(f"SELECT country, dept, count(*) AS staff FROM {db}.staff_ext GROUP BY country, dept")
 
 
