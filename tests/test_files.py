@@ -40,8 +40,9 @@ def test_save_modes(spark, small):
 
 
 def test_catalog_partitions_and_folder_sql(spark, small):
+    before = {d.name for d in spark.catalog.listDatabases()}
     got = S.partitioned_catalog(spark, small)
-    db = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("quarry_")][-1]
+    (db,) = {d.name for d in spark.catalog.listDatabases()} - before
     parts = [r[0] for r in S.catalog_description(spark, f"{db}.staff_ext").collect()]
     assert parts == ["country", "dept"]
     folder = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.staff_ext").filter("col_name = 'Location'").first()[1]
