@@ -506,3 +506,33 @@ FROM t GROUP BY 1
 LARGE_ALERTS_SQL = f"""WITH {VALID_TRADES_CTE}
 SELECT msg_partition, msg_offset, symbol, side, amount, event_time FROM t WHERE amount >= 500
 """
+
+
+def symbol_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Trading sessions per symbol, split by 30 idle minutes: trades, volume and net position.
+
+    Sessions are found without sorting a whole symbol in one task (the hot
+    symbol holds a tenth of the trades); see ``operators.sessions``.
+    """
+    from quarry.operators.sessions import with_session_start
+    t = trades(spark, root)
+    s = with_session_start(t, "symbol", "event_time", ["event_time", "msg_partition", "msg_offset"],
+                           gap_minutes * 60, F.date_trunc("hour", "event_time"))
+    return (s.groupBy("symbol", F.col("_session_start").alias("session_start"))
+            .agg(F.max("event_time").alias("_last"), F.count("*").alias("trades"),
+                 F.sum("amount").cast("bigint").alias("volume"), F.sum("profit").cast("bigint").alias("net"))
+            .select("symbol", "session_start",
+                    (F.col("_last") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
+                    "trades", "volume", "net"))
+
+
+SYMBOL_SESSIONS_SQL = f"""WITH {VALID_TRADES_CTE},
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY event_time, msg_partition, msg_offset)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY symbol ORDER BY event_time, msg_partition, msg_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT symbol, min(event_time) AS session_start, max(event_time) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS trades, CAST(sum(amount) AS BIGINT) AS volume, CAST(sum(profit) AS BIGINT) AS net
+FROM s GROUP BY symbol, sid
+"""

@@ -178,3 +178,14 @@ def test_histogram_range_counts_match_range_frames(spark):
                      F.count("*").over(w.rangeBetween(Window.unboundedPreceding, 20)).alias("upto"))
     got = histogram_range_counts(nn, ["g"], "t", {"near": (-10, 20), "upto": (None, 20)}).select("id", "near", "upto")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sessions_match_session_windows(spark):
+    from quarry.operators.sessions import with_session_start
+    df = _events(spark, n=600, seed=21)
+    got = (with_session_start(df, "key", "ts", ["ts", "id"], 30 * 60, F.date_trunc("hour", "ts"))
+           .groupBy("key", "_session_start").agg(F.count("*").alias("n")))
+    gap = f"{30 * 60 * 1_000_000 - 1} microseconds"
+    want = df.groupBy("key", F.session_window("ts", gap).alias("s")).agg(F.count("*").alias("n")) \
+        .select("key", F.col("s.start").alias("_session_start"), "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -130,3 +130,9 @@ def test_strict_read_returns_rows_on_clean_payloads(spark, small, tmp_path_facto
     msgs.write.parquet(f"{folder}/trade_msgs.parquet")
     rows = TR.json_strict_read(spark, folder).collect()
     assert len(rows) == len(clean) and all(r["id"] is not None for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_symbol_sessions(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    assert_same_rows(TR.symbol_sessions(spark, root), duck(root), TR.SYMBOL_SESSIONS_SQL)
