@@ -1,6 +1,8 @@
 """Custom per-key streaming state: trailing seven-day debit spend per account.
 
-Each account keeps a small map of day -> debit total (one entry per day with
+Days are UTC dates and arrival times epoch microseconds, both computed in Spark
+so the result does not depend on the session zone. Each account keeps a small
+map of day -> debit total (one entry per day with
 debits, so the state is bounded by the days in the retention span). Debits
 are handled in arrival order; each one reports the total of the buckets of its
 own day and the six days before, as known at that moment. When the arrival
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.functions.columns import normalized_kind
+from quarry.functions.columns import normalized_kind, utc_date
 from quarry.session import ship_package
 
 EPOCH = dt.date(1970, 1, 1)
@@ -37,14 +39,14 @@ def _spend(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
         buckets = dict(zip(days, sums))
     else:
         buckets, last_ms = {}, 0
-    batch = pd.concat(list(frames), ignore_index=True).sort_values(["recorded_at", "op_id"])
+    batch = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_us", "op_id"])
     out = []
     for row in batch.itertuples(index=False):
-        day = (pd.Timestamp(row.op_ts).tz_localize(None).normalize().date() - EPOCH).days
+        day = int(row.day_no)
         buckets[day] = buckets.get(day, 0) + int(row.amount)
         spend = sum(v for d, v in buckets.items() if day - (WINDOW_DAYS - 1) <= d <= day)
         out.append((int(row.op_id), row.accno, EPOCH + dt.timedelta(days=day), spend))
-        last_ms = max(last_ms, int(pd.Timestamp(row.recorded_at).value // 1_000_000))
+        last_ms = max(last_ms, int(row.arrival_us) // 1000)
     state.update((list(buckets.keys()), list(buckets.values()), last_ms))
     state.setTimeoutTimestamp(last_ms + WINDOW_DAYS * 86_400_000)
     yield pd.DataFrame(out, columns=["op_id", "accno", "day", "spend_7d"])
@@ -61,6 +63,8 @@ def trailing_debit_spend(ops: DataFrame, arrival_delay: str = "1 hour") -> DataF
               .dropDuplicates(["op_id", "recorded_at"])
               .withColumn("op_kind", normalized_kind("operation"))
               .filter((F.col("op_kind") == "debit") & F.col("amount").isNotNull())
-              .select("op_id", "accno", "amount", "op_ts", "recorded_at"))
+              .select("op_id", "accno", "amount",
+                      F.datediff(utc_date("op_ts"), F.lit(EPOCH)).alias("day_no"),
+                      F.unix_micros("recorded_at").alias("arrival_us"), "recorded_at"))
     return debits.groupBy("accno").applyInPandasWithState(
         _spend, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
