@@ -26,3 +26,12 @@ def test_accounts_match_sql(spark, small, job, sql):
 def test_accounts_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, small):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(A.late_arrivals(spark, small), duck(small), A.LATE_ARRIVALS_SQL)
+        assert_same_rows(A.timestamp_normalize(spark, small), duck(small), A.TIMESTAMP_NORMALIZE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
