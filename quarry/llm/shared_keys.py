@@ -11,12 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-ASKED = "route long, key long, doc_id long, known boolean"
+ASKED = "key long, doc_id long, known boolean"
 SHARED = "doc_id long, key long"
 
-_NAMES = ["route", "key", "doc_id", "known"]
-
 
 def _runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start of every run of equal keys, and the run that each row belongs to."""
@@ -41,12 +40,12 @@ def ask(key: np.ndarray, doc: np.ndarray, smaller: bool = False) -> pa.RecordBat
     first[starts] = True
     known = ~first
     sure = np.zeros(len(starts), bool) if smaller else np.diff(np.append(starts, len(key))) > 1
-    # The first document of a key goes to the key's partition, settled pairs anywhere by their document.
-    sent = np.concatenate([key[first], doc[known] * np.int64(-7046029254386353131)])
-    return pa.record_batch([
-        sent, np.concatenate([key[first], key[known]]), np.concatenate([doc[first], doc[known]]),
+    rows = pa.record_batch([
+        np.concatenate([key[first], key[known]]), np.concatenate([doc[first], doc[known]]),
         pa.array(np.concatenate([np.zeros(len(starts), bool), np.ones(int(known.sum()), bool)]),
-                 mask=np.concatenate([sure, np.zeros(int(known.sum()), bool)]))], names=_NAMES)
+                 mask=np.concatenate([sure, np.zeros(int(known.sum()), bool)]))], names=["key", "doc_id", "known"])
+    # Side by side, a document's rows take much less room in the shuffle.
+    return rows.take(pa.array(np.argsort(rows["doc_id"].to_numpy(), kind="stable")))
 
 
 def find_shared(asked: DataFrame, smaller: bool = False) -> DataFrame:
@@ -75,4 +74,6 @@ def find_shared(asked: DataFrame, smaller: bool = False) -> DataFrame:
         shared = doc > least[run] if smaller else (least != most)[run] | sure
         yield pa.record_batch([doc[shared], key[shared]], names=["doc_id", "key"])
 
-    return asked.repartition("route").mapInArrow(answer, SHARED)
+    # Settled pairs may go anywhere, so they follow their document instead of a key that many hold.
+    place = F.when(F.col("known"), F.xxhash64("doc_id")).otherwise(F.col("key"))
+    return asked.repartition(place).mapInArrow(answer, SHARED)
