@@ -25,6 +25,15 @@ BOILERPLATE = [
 ]
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    Spark moves a filter on an ordinary column below it by repeating the column's expression, which is
+    ruinous for work on lists. A filter on a generated column stays above.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def occurrences(text: Column, parts: Iterable[str]) -> Column:
     """How often any of ``parts`` occurs in a text, without a regular expression."""
     return sum(((F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part) for part in parts), F.lit(0))
@@ -65,7 +74,7 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
           .select("*", F.slice(hashes, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))).alias("__windows"))
           .select("*", F.when(~unlike, sort).alias("__placed"))
           .select("*", F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs)))).alias("__at")))
-    return df.withColumn("counts", F.struct(
+    return with_computed(df, counts=F.struct(
         F.size(words).cast("long").alias("words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.coalesce(occurrences(F.col(text), SYMBOLS), F.lit(0)).cast("long").alias("symbols"),
@@ -99,9 +108,12 @@ def clean_lines(df: DataFrame, text: str = "text", least_kept: float = 0.5) -> D
     df = df.select("*", F.lower(F.coalesce(F.col(text), F.lit(""))).alias("__low"))
     suspect = _any_of(F.col("__low"), [*MARKS, *SEPARATORS, *BOILERPLATE])
     passed = F.when(suspect, F.filter("__lines", lambda line: ~line_fails(line))).otherwise(F.col("__lines"))
-    df = df.select("*", F.array_join(passed, "\n").alias("clean_text"), F.length(F.array_join("__lines", "\n")).alias("__whole"))
+    df = df.select("*", passed.alias("__passed"), F.length(F.array_join("__lines", "\n")).alias("__whole"))
+    # A text of which every line passes stays exactly as it is.
+    same = (F.col("__whole") > 0) & (F.size("__passed") == F.size("__lines"))
+    df = df.select("*", F.when(same, F.col(text)).otherwise(F.array_join("__passed", "\n")).alias("clean_text"))
     kept = (F.col("__whole") > 0) & (F.length("clean_text") >= F.lit(least_kept) * F.col("__whole"))
-    return df.withColumn("lines_kept", kept).drop("__lines", "__low", "__whole")
+    return with_computed(df, lines_kept=kept).drop("__lines", "__low", "__whole", "__passed")
 
 
 def judge_quality(df: DataFrame, text: str = "text", least_words: int = 50, most_repeated: float = 0.5,

@@ -9,7 +9,11 @@ from quarry.llm.anchored_dedup import remove_repeats
 from quarry.llm.histogram_shards import ROW_BYTES, shard_by_bytes
 from quarry.llm.line_quality import judge_quality
 from quarry.llm.pivotal_mix import choose_copies
+from quarry.llm.pitman_yor import score_texts
 from quarry.llm.shingle_join import near_duplicates
+from quarry.llm.template_match import find_contamination
+from quarry.llm.toxicity import learn_lexicon, score_toxicity
+from quarry.llm.url_rules import judge_urls
 from quarry.sources.tables import read_table
 
 
@@ -50,3 +54,38 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     return choose_copies(read_table(spark, root, "documents"), word_count()).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _bucket(modulus: int) -> Column:
+    """Fold of a document by the CRC-32 of its id's digits."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document by a hierarchical Pitman-Yor model of four fifths of them."""
+    scored = score_texts(read_table(spark, root, "documents"), _bucket(5) != 1)
+    return scored.select("doc_id", (_bucket(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document by a lexicon learned from two thirds of the labels."""
+    documents = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(_bucket(3) != 1).select("doc_id", "toxic")
+    lexicon = learn_lexicon(documents.join(labels, "doc_id").select("text", "toxic"))
+    return score_toxicity(documents, lexicon).select(
+        "doc_id", (_bucket(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "matches")
+
+
+# Fixed decisions about hosts and their paths; the longest that fits a url holds.
+HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by fixed rules and by what they imply for other urls."""
+    return judge_urls(read_table(spark, root, "pages"), HOST_RULES)
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
+    return find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
