@@ -162,11 +162,11 @@ def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     named = profiles.where("n > 0 and doc_id is not null")
     classes = named.groupBy("n", "digest", "check").agg(F.min("doc_id").alias("first"))
     members = settle(named.join(classes, ["n", "digest", "check"]).select("doc_id", "first"))
-    heads = named.join(members.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     # At least this many of a text's first shingles are shared if it has any similar partner.
-    hits = find_shared(heads.mapInArrow(_ask_probes, ASKED)).groupBy("doc_id").count()
-    close = heads.join(hits, "doc_id").where(F.col("count") >= F.least(
-        F.greatest(F.lit(1), F.floor(F.col("n") / 10)), F.col("n"))).select("doc_id").distinct()
+    hits = find_shared(named.mapInArrow(_ask_probes, ASKED)).groupBy("doc_id").count()
+    least = F.least(F.greatest(F.lit(1), F.floor(F.col("n") / 10)), F.col("n"))
+    close = (named.select("doc_id", "n").join(hits, "doc_id").where(F.col("count") >= least)
+             .join(members.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id").distinct())
     segments = settle(texts.join(close, "doc_id").mapInArrow(
         _segments(size), "doc_id long, n long, fragment int, shingles array<long>"))
     lists = settle(_rare_first(segments, similarity))
