@@ -29,7 +29,7 @@ CONTEXTS = 1 << 12
 PARENTS = 1 << 6
 _END = np.uint64(0xE1D0F7E87)
 
-_PACKED = "bucket int, words array<long>, counts array<int>, contexts array<short>, docs array<short>, ids array<long>, learn array<boolean>"
+_PACKED = "bucket int, part long, words array<long>, counts array<int>, contexts array<short>, docs array<short>, ids array<long>, learn array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ def _pack(buckets: int, learn_only: bool):
                 bucket = ((token >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 ids, learn = part["doc_id"].to_numpy(), part["learn"].to_numpy(zero_copy_only=False)
+                name = int(mix(ids.view(np.uint64)).sum().view(np.int64))
                 out = []
                 for b in np.flatnonzero(np.diff(cuts)):
                     at = slice(cuts[b], cuts[b + 1])
@@ -83,14 +84,14 @@ def _pack(buckets: int, learn_only: bool):
                     known = {"docs": place.astype(np.int16), "ids": ids[docs], "learn": learn[docs]}
                     if learn_only:
                         known = {"docs": [], "ids": [], "learn": []}
-                    out.append({"bucket": int(b), "words": kinds.view(np.int64), "counts": counts.astype(np.int32),
+                    out.append({"bucket": int(b), "part": name, "words": kinds.view(np.int64), "counts": counts.astype(np.int32),
                                 "contexts": context[at], **known})
                 yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
 
     return run
 
 
-_ARROW = pa.schema([("bucket", pa.int32()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
+_ARROW = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
                     ("contexts", pa.list_(pa.int16())), ("docs", pa.list_(pa.int16())), ("ids", pa.list_(pa.int64())),
                     ("learn", pa.list_(pa.bool_()))])
 
@@ -152,8 +153,8 @@ class _Bucket:
 
 def _gathered(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, list]:
     """Distinct words of a bucket's rows, and per row its columns with words as numbers of that list."""
-    rows = [{name: batch[name][i].values.to_numpy(zero_copy_only=False) for name in _ARROW.names[1:]}
-            for batch in batches for i in range(batch.num_rows)]
+    rows = [{name: batch[name][i].values.to_numpy(zero_copy_only=False) for name in _ARROW.names[2:]}
+            | {"part": batch["part"][i].as_py()} for batch in batches for i in range(batch.num_rows)]
     kinds = np.unique(np.concatenate([row["words"] for row in rows]))
     for row in rows:
         row["code"] = np.repeat(np.searchsorted(kinds, row["words"]), row["counts"]) * CONTEXTS + row["contexts"]
@@ -183,7 +184,7 @@ def _restaurants(settings: Settings, buckets: int):
 
 
 def _scores(settings: Settings, buckets: int, totals: np.ndarray):
-    """Sums of log probabilities per document and bucket."""
+    """Sums of log probabilities of one bucket's tokens, as lists over the documents of each slice."""
     customers, (tokens, vocabulary) = totals[:CONTEXTS], totals[CONTEXTS : CONTEXTS + 2]
     samples = totals[CONTEXTS + 2 :].reshape(settings.samples, CONTEXTS + PARENTS + 1)
     (d2, d1, d0), (s2, s1, s0) = settings.discounts, settings.strengths
@@ -236,14 +237,26 @@ def _scores(settings: Settings, buckets: int, totals: np.ndarray):
         for row in rows:
             codes, docs = renumber(row["code"]), row["docs"]
             word, size = codes // CONTEXTS, len(row["ids"])
-            yield pa.record_batch([
-                row["ids"], np.bincount(docs, minlength=size), np.bincount(docs, often[word] > 0, size).astype(np.int64),
-                np.bincount(docs, plain[word], size), np.bincount(docs, chance[np.searchsorted(every, codes)], size),
-            ], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            sums = [row["ids"], np.bincount(docs, minlength=size), np.bincount(docs, often[word] > 0, size).astype(np.int64),
+                    np.bincount(docs, plain[word], size), np.bincount(docs, chance[np.searchsorted(every, codes)], size)]
+            yield pa.record_batch([pa.array([row["part"]]), *[pa.array([x]) for x in sums]], names=["part", *_SUMS])
 
     return run
 
 
+_SUMS = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the lists of all buckets."""
+    held = [batch for batch in batches if batch.num_rows]
+    if held:
+        columns = [np.concatenate([batch[name].flatten().to_numpy() for batch in held]) for name in _SUMS]
+        ids, place = np.unique(columns[0], return_inverse=True)
+        sums = [np.bincount(place, values, len(ids)).astype(values.dtype) for values in columns[1:]]
+        yield pa.record_batch([ids, *sums], names=_SUMS)
+
+
 def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
                 settings: Settings = Settings()) -> DataFrame:
     """Log10 probability of every text under a model of the texts that ``learn`` selects.
@@ -270,7 +283,9 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str =
     for row in sums:
         totals[row.place] = row.total
     parts = dealt(False).mapInArrow(
-        _scores(settings, buckets, totals), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        _scores(settings, buckets, totals),
+        "part long, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>",
+    ).repartition("part").mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(int(totals[CONTEXTS])).alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
