@@ -49,7 +49,7 @@ def pending(source: DataFrame, written: DataFrame, quarantined: DataFrame, key:
 
 
 def isolate_rejected(df: DataFrame, write, written_keys, key: Sequence[str],
-                     connection_errors: tuple = (ConnectionError, OSError), max_attempts: int = 256) -> DataFrame:
+                     connection_errors: tuple = (ConnectionError, OSError)) -> DataFrame:
     """Write ``df`` with ``write(part)``; bisect parts the sink refuses until single rows remain.
 
     Before retrying a part, rows whose key ``written_keys()`` already reports are
@@ -68,15 +68,13 @@ def isolate_rejected(df: DataFrame, write, written_keys, key: Sequence[str],
         if part.isEmpty():
             continue
         attempts += 1
-        if attempts > max_attempts:
-            raise RuntimeError("too many refused writes to isolate; check the target")
         try:
             write(part)
         except connection_errors:
             raise
         except Exception as err:
             if part.limit(2).count() == 1:
-                refused.append(part.withColumn("error", F.lit(str(err).splitlines()[0][:300])))
+                refused.append(part.withColumn("error", F.lit(str(err))))
                 continue
             half = F.pmod(F.xxhash64(*cols, F.lit(depth)), F.lit(2))
             todo.append((part.filter(half == 0), depth + 1))

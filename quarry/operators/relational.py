@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be sent whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple (last value wins).
@@ -24,16 +21,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
             .select("_row.*"))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count against a bound.
-
-    Beyond the bound the frame is returned unmarked and the planner shuffles both
-    sides (adaptive execution may still broadcast it once it has measured it).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], salts: int,
                 how: str = "inner") -> DataFrame:
     """Join that spreads every key of the large ``left`` side over ``salts`` tasks.

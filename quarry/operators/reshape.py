@@ -25,15 +25,11 @@ def unpivot_to_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], ca
 def count_grid(df: DataFrame, row_key: str, col_key: str, count_name: str = "n") -> DataFrame:
     """Counts for every (row_key, col_key) pair of present values, zero where none.
 
-    The grid comes from a pivot (one column per ``col_key`` value) turned back into
-    rows, so no cross join is formed; the pivot headings are the distinct values.
+    The few ``row_key`` values are laid onto each distinct ``col_key`` value, and the counts joined to that.
     """
-    rows = df.where(F.col(row_key).isNotNull())
-    heads = present_values(rows, col_key)
-    if not heads:
-        return rows.select(row_key, F.lit(None).cast("string").alias(col_key),
-                           F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    wide = rows.groupBy(row_key).pivot(col_key, heads).count()
-    cells = [F.col(f"`{h}`") for h in heads]
-    return (wide.unpivot([row_key], cells, col_key, count_name)
-            .withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")))
+    rows = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+    heads = F.array(*map(F.lit, present_values(df, row_key))).cast(f"array<{df.schema[row_key].dataType.simpleString()}>")
+    grid = rows.select(col_key).distinct().withColumn(row_key, F.explode(heads))
+    counts = rows.groupBy(row_key, col_key).agg(F.count("*").alias(count_name))
+    return grid.join(counts, [row_key, col_key], "left").select(
+        row_key, col_key, F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))

@@ -146,16 +146,14 @@ def late_arrivals(spark: SparkSession, root: str, late_after_s: int = 3600) -> D
 def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streaming debit and credit totals per account and UTC day, kept current in update mode.
 
-    Re-landed copies are dropped with state bounded by an arrival watermark; the
-    day aggregate has no watermark of its own, so a late operation still revises
-    its day.
+    Re-landed copies are dropped by operation id. Nothing here has a watermark, so an
+    operation revises its day however late it lands.
     """
     use_utc(spark)
     ops = (stream_table(spark, root, "account_ops")
            .withColumn("op_kind", normalized_kind("operation"))
            .filter(F.col("op_kind").isin("debit", "credit") & F.col("amount").isNotNull())
-           .withWatermark("recorded_at", "1 hour")
-           .dropDuplicates(["op_id", "recorded_at"]))
+           .dropDuplicates(["op_id"]))
     totals = (ops.groupBy("accno", F.window("op_ts", "1 day").alias("d"))
               .agg(F.sum(F.when(F.col("op_kind") == "debit", F.col("amount")).otherwise(0)).alias("debits"),
                    F.sum(F.when(F.col("op_kind") == "credit", F.col("amount")).otherwise(0)).alias("credits"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import sized_broadcast
 from quarry.session import use_utc, work_dir
 from quarry.sources.messages import decode_hosts, distinct_records, valid_logins
 from quarry.sources.tables import read_table, stream_table
@@ -40,13 +39,8 @@ def _host_stream(spark: SparkSession, root: str, time_col: str = "msg_ts",
 
 
 def _roster(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """Roster columns for a stream-static join: broadcast when its row count is within the bound.
-
-    Streams get no adaptive re-planning, so without the broadcast every
-    micro-batch would shuffle the static side again; beyond the bound it is a
-    shuffled join.
-    """
-    return sized_broadcast(read_table(spark, root, "staff").select(*cols))
+    """Roster columns for a stream-static join; Spark broadcasts them if their files are small."""
+    return read_table(spark, root, "staff").select(*cols)
 
 
 def staff_enrich(spark: SparkSession, root: str) -> DataFrame:

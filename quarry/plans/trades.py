@@ -13,14 +13,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import salted_join, sized_broadcast
+from quarry.operators.relational import salted_join
 from quarry.session import ship_package, use_utc, work_dir
-from quarry.sources.messages import RECORD_KEY, TRADE_SCHEMA, distinct_records, payload_text, valid_trades
+from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, distinct_records, is_json_object, payload_text,
+                                     valid_trades)
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
 from quarry.streaming.topics import signed_totals, stream_trades
 
-INSTRUMENT_LIMIT = 100_000
 SEED = 42
 
 
@@ -30,8 +30,8 @@ def trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def instruments(spark: SparkSession, root: str) -> DataFrame:
-    """The instrument list, broadcast after checking it is small."""
-    return sized_broadcast(read_table(spark, root, "instruments"), INSTRUMENT_LIMIT)
+    """The instrument list; Spark broadcasts it by its file size."""
+    return read_table(spark, root, "instruments")
 
 
 def _trade_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,8 @@ def json_strict_read(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct payload parsed in fail-fast mode: a malformed one fails the job."""
     records = distinct_records(read_table(spark, root, "trade_msgs"))
     parsed = F.from_json(payload_text(), TRADE_SCHEMA, {"mode": "FAILFAST"})
-    return records.select(parsed.alias("p")).select("p.*")
+    whole = F.when(is_json_object(payload_text()), parsed).otherwise(F.raise_error(F.lit("malformed record: not one JSON object")))
+    return records.select(whole.alias("p")).select("p.*")
 
 
 # ------------------------------------------------- record-by-record lateness windows
@@ -285,7 +286,7 @@ def start_archive_and_counts(spark: SparkSession, source: DataFrame, out: str,
     """
     queries = []
     if "archive" in which:
-        archive = (source.withWatermark("msg_ts", "1 hour").dropDuplicates([*RECORD_KEY, "msg_ts"])
+        archive = (source.dropDuplicates(RECORD_KEY)
                    .select(*RECORD_KEY, "msg_ts", payload_text().alias("payload")))
         queries.append(sinks.to_parquet(archive, f"{out}/archive", f"{out}/checkpoint-archive",
                                         "trade_raw_archive", wait=False))

@@ -56,8 +56,9 @@ def payload_text(value: str | Column = "msg_value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (single or double quotes)."""
-    return F.coalesce(F.from_json(text, "map<string,string>").isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object (single or double quotes), with nothing after it."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.coalesce((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_payload_time(text: Column) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.messages import RECORD_KEY, decode_hosts, decode_logins, decode_trades
 
-# Copies of a landed record share partition, offset and arrival time; an hour of
-# arrival time bounds the state that remembers them.
+# How far event or arrival times may run apart where a job bounds its state by them.
 REDELIVERY_WINDOW = "1 hour"
 
 
@@ -25,12 +24,15 @@ def distinct_stream_records(rows: DataFrame, time_col: str = "msg_ts",
 def _decoded(msgs: DataFrame, decode, time_col: str, delay: str, keep_invalid: bool = False) -> DataFrame:
     """De-duplicate records and decode them, parsing after the shuffle when possible.
 
-    With an arrival-time watermark the raw records are de-duplicated first, so
-    parsing runs spread over the shuffle's partitions; an event-time watermark
-    needs the parsed time, so parsing comes first.
+    By default the raw records are de-duplicated first, so parsing runs spread over
+    the shuffle's partitions. This keeps every record's position as state and has no
+    time limit, so records that land late still count; the arrival watermark declared
+    after it is for the operators that follow. An event-time watermark needs the
+    parsed time, so parsing comes first there.
     """
     if time_col == "msg_ts":
-        rows = decode(distinct_stream_records(msgs.select(*RECORD_KEY, "msg_value", "msg_ts"), time_col, delay))
+        once = msgs.select(*RECORD_KEY, "msg_value", "msg_ts").dropDuplicates(RECORD_KEY)
+        rows = decode(once.withWatermark(time_col, delay))
         return rows if keep_invalid else rows.filter("valid").drop("valid", "raw")
     rows = decode(msgs)
     if not keep_invalid:
