@@ -48,8 +48,12 @@ def ask(key: np.ndarray, doc: np.ndarray, smaller: bool = False) -> pa.RecordBat
     return rows.take(pa.array(np.argsort(rows["doc_id"].to_numpy(), kind="stable")))
 
 
-def find_shared(asked: DataFrame, smaller: bool = False) -> DataFrame:
-    """Distinct (``doc_id``, ``key``) pairs whose key another document (with a smaller id) holds too."""
+def find_shared(asked: DataFrame, smaller: bool = False, classes: bool = False) -> DataFrame:
+    """The (``doc_id``, ``key``) pairs whose key another document (with a smaller id) holds too.
+
+    A pair may occur once for every batch that asked for it, so pairs are distinct if each id is in one
+    batch only. Set ``classes`` if an id stands for a class of texts that may fill many batches.
+    """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, docs, settled = [], [], []
@@ -75,5 +79,6 @@ def find_shared(asked: DataFrame, smaller: bool = False) -> DataFrame:
         yield pa.record_batch([doc[shared], key[shared]], names=["doc_id", "key"])
 
     # Settled pairs may go anywhere, so they follow their document instead of a key that many hold.
-    place = F.when(F.col("known"), F.xxhash64("doc_id")).otherwise(F.col("key"))
+    spread = F.xxhash64("doc_id", "key") if classes else F.xxhash64("doc_id")
+    place = F.when(F.col("known"), spread).otherwise(F.col("key"))
     return asked.repartition(place).mapInArrow(answer, SHARED)

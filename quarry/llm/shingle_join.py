@@ -103,9 +103,10 @@ def _segments(size: int):
 
 
 def _ask_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ask for other sets with a text's first shingles. Equal sets ask as one, under their digest."""
     for batch in batches:
         lengths = batch["probes"].value_lengths().to_numpy(zero_copy_only=False)
-        yield ask(batch["probes"].flatten().to_numpy(), np.repeat(batch["doc_id"].to_numpy(), lengths))
+        yield ask(batch["probes"].flatten().to_numpy(), np.repeat(batch["digest"].to_numpy(), lengths))
 
 
 def _may_reach(a: str, b: str, similarity: int) -> Column:
@@ -162,11 +163,11 @@ def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     named = profiles.where("n > 0 and doc_id is not null")
     classes = named.groupBy("n", "digest", "check").agg(F.min("doc_id").alias("first"))
     members = settle(named.join(classes, ["n", "digest", "check"]).select("doc_id", "first"))
-    # At least this many of a text's first shingles are shared if it has any similar partner.
-    hits = find_shared(named.mapInArrow(_ask_probes, ASKED)).groupBy("doc_id").count()
+    # At least this many of a class's first shingles are in other classes if it has any similar partner.
+    hits = find_shared(named.mapInArrow(_ask_probes, ASKED), classes=True).groupBy(F.col("doc_id").alias("digest")).count()
     least = F.least(F.greatest(F.lit(1), F.floor(F.col("n") / 10)), F.col("n"))
-    close = (named.select("doc_id", "n").join(hits, "doc_id").where(F.col("count") >= least)
-             .join(members.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id").distinct())
+    close = (classes.join(hits, "digest").where(F.col("count") >= least)
+             .select(F.col("first").alias("doc_id")).distinct())
     segments = settle(texts.join(close, "doc_id").mapInArrow(
         _segments(size), "doc_id long, n long, fragment int, shingles array<long>"))
     lists = settle(_rare_first(segments, similarity))
