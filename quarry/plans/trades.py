@@ -8,8 +8,6 @@ checkpoint under the shared folder so a stopped run resumes where it stopped.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -310,10 +308,11 @@ def multi_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 class AlertWriter:
-    """Per-row sink: each task appends its alerts to one file named by partition and epoch.
+    """Per-row sink: each task writes its alerts, one JSON text per line, to a file named by partition and epoch.
 
-    A replayed epoch rewrites the same file, so delivery is at-least-once per row
-    and idempotent by record position once read back.
+    Lines are written as rows arrive. A replayed epoch rewrites the same file, so delivery is
+    at-least-once per row and idempotent by record position once read back. ``folder`` is a qualified
+    path, so that tasks write to the file system that Spark reads.
     """
 
     def __init__(self, folder: str):
@@ -321,27 +320,22 @@ class AlertWriter:
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self.path = f"{self.folder}/alerts-{epoch_id}-{partition_id}.jsonl"
-        self.lines = []
+        self.file = None
         return True
 
     def process(self, row) -> None:
-        self.lines.append(json.dumps({"msg_partition": row.msg_partition, "msg_offset": row.msg_offset,
-                                      "symbol": row.symbol, "side": row.side, "amount": row.amount,
-                                      "event_time": row.event_time.isoformat()}))
-
-    def close(self, error) -> None:
-        if error is None and self.lines:
+        if self.file is None:
             import pyarrow.fs as pafs
-            target = self.path
-            if target.startswith("file:"):
-                target = "/" + target[len("file:"):].lstrip("/")
-            if "://" in target:
-                fs, path = pafs.FileSystem.from_uri(target)
+            if self.path.startswith("file:"):
+                fs, path = pafs.LocalFileSystem(), "/" + self.path[len("file:"):].lstrip("/")
             else:
-                fs, path = pafs.LocalFileSystem(), target
-            fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-            with fs.open_output_stream(path) as f:
-                f.write(("\n".join(self.lines) + "\n").encode())
+                fs, path = pafs.FileSystem.from_uri(self.path)
+            self.file = fs.open_output_stream(path)
+        self.file.write(row.alert.encode() + b"\n")
+
+    def close(self, error) -> None:
+        if self.file is not None:
+            self.file.close()
 
 
 ALERT_SCHEMA = ("msg_partition int, msg_offset bigint, symbol string, side string, amount int, "
@@ -352,11 +346,13 @@ def large_alerts(spark: SparkSession, root: str, threshold: int = 500) -> DataFr
     """Alerts for trades of ``threshold`` units or more through a per-row sink, read back once per record."""
     ship_package(spark)
     out = work_dir(spark, "trade-alerts")
-    big = _trade_stream(spark, root).filter(F.col("amount") >= threshold).select(
-        "msg_partition", "msg_offset", "symbol", "side", "amount", "event_time")
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/alerts")
-    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(fs_path)
-    q = (big.writeStream.foreach(AlertWriter(f"{out}/alerts"))
+    # Spark writes the times, in UTC, as Python workers would use their machine's zone.
+    alert = F.to_json(F.struct("msg_partition", "msg_offset", "symbol", "side", "amount", "event_time"), {"timeZone": "UTC"})
+    big = _trade_stream(spark, root).filter(F.col("amount") >= threshold).select(alert.alias("alert"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/alerts")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    q = (big.writeStream.foreach(AlertWriter(fs.makeQualified(folder).toString()))
          .option("checkpointLocation", f"{out}/checkpoint").queryName("trade_large_alerts")
          .trigger(availableNow=True).start())
     sinks.finish(q)
