@@ -51,27 +51,28 @@ def _shingles(part: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
     return key[fresh], np.searchsorted(owner[fresh], np.arange(part.num_rows + 1))
 
 
-def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Arrow lists of the first ``lengths`` values from each start."""
+def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first ``lengths`` values from each start, one run after the other."""
     ends = np.cumsum(lengths)
     index = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                    pa.array(values[index].view(np.int64)))
+    return values[index].view(np.int64)
 
 
-def _profiles(size: int, similarity: int):
-    """Set size, a 128-bit digest of the set, and the first shingles of each text."""
+def _digest(key: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """A 64-bit digest of each text's set of shingles."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(key ^ np.uint64(salt)))])
+    return (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
+def _profiles(size: int):
+    """Set size and a 128-bit digest of the set of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 key, first = _shingles(part, size)
-                count = np.diff(first)
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(key ^ np.uint64(salt)))]) for salt in (1, 2)]
-                digests = [pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums]
-                probes = np.minimum(count, count - _least(count, similarity) + np.maximum(1, count // 10))
-                yield pa.record_batch([part["doc_id"], pa.array(count), *digests, _lists(key, first[:-1], probes)],
-                                      names=["doc_id", "n", "digest", "check", "probes"])
+                yield pa.record_batch([part["doc_id"], np.diff(first), _digest(key, first, 1), _digest(key, first, 2)],
+                                      names=["doc_id", "n", "digest", "check"])
 
     return run
 
@@ -96,17 +97,30 @@ def _segments(size: int):
                 text = full // FRAGMENTS
                 yield pa.record_batch([part["doc_id"].take(pa.array(text)), pa.array(count[text]),
                                        pa.array((full % FRAGMENTS).astype(np.int32)),
-                                       _lists(key, starts[:-1][full], lengths[full])],
+                                       pa.ListArray.from_arrays(
+                                           pa.array(np.concatenate([[0], np.cumsum(lengths[full])]), pa.int32()),
+                                           pa.array(_runs(key, starts[:-1][full], lengths[full])))],
                                       names=["doc_id", "n", "fragment", "shingles"])
 
     return run
 
 
-def _ask_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask_probes(size: int, similarity: int):
     """Ask for other sets with a text's first shingles. Equal sets ask as one, under their digest."""
-    for batch in batches:
-        lengths = batch["probes"].value_lengths().to_numpy(zero_copy_only=False)
-        yield ask(batch["probes"].flatten().to_numpy(), np.repeat(batch["digest"].to_numpy(), lengths))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probes, owners = [], []
+            for part in slices(batch, "text"):
+                key, first = _shingles(part, size)
+                count = np.diff(first)
+                lengths = np.minimum(count, count - _least(count, similarity) + np.maximum(1, count // 10))
+                probes.append(_runs(key, first[:-1], lengths))
+                owners.append(np.repeat(_digest(key, first, 1), lengths))
+            if probes:
+                yield ask(np.concatenate(probes), np.concatenate(owners))
+
+    return run
 
 
 def _may_reach(a: str, b: str, similarity: int) -> Column:
@@ -158,13 +172,14 @@ def near_duplicates(df: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     """
     ship_package(df.sparkSession)
     texts = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    profiles = settle(texts.mapInArrow(
-        _profiles(size, similarity), "doc_id long, n long, digest long, check long, probes array<long>"))
+    profiles = settle(texts.mapInArrow(_profiles(size), "doc_id long, n long, digest long, check long"))
     named = profiles.where("n > 0 and doc_id is not null")
     classes = named.groupBy("n", "digest", "check").agg(F.min("doc_id").alias("first"))
     members = settle(named.join(classes, ["n", "digest", "check"]).select("doc_id", "first"))
     # At least this many of a class's first shingles are in other classes if it has any similar partner.
-    hits = find_shared(named.mapInArrow(_ask_probes, ASKED), classes=True).groupBy(F.col("doc_id").alias("digest")).count()
+    # Reading the texts again costs less than storing their first shingles.
+    asked = texts.where("doc_id is not null").mapInArrow(_ask_probes(size, similarity), ASKED)
+    hits = find_shared(asked, classes=True).groupBy(F.col("doc_id").alias("digest")).count()
     least = F.least(F.greatest(F.lit(1), F.floor(F.col("n") / 10)), F.col("n"))
     close = (classes.join(hits, "digest").where(F.col("count") >= least)
              .select(F.col("first").alias("doc_id")).distinct())
