@@ -2,8 +2,8 @@
 
 Texts are reduced to templates: words in lower case without outer punctuation, with typed placeholders for
 numbers, names and units. Windows of a benchmark item's template are joined with those of the texts by hash.
-Then the slots are compared: each value of the item must have become one and the same value in the text
-throughout, as in a question with new parameters.
+Then the slots are compared: within one occurrence, each value of the item must have become one and the same
+value in the text throughout, as in a question with new parameters.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import settle
@@ -112,6 +112,18 @@ def _sieve(windows: DataFrame) -> np.ndarray:
     return flags
 
 
+def _alignments(shift: Column, size: Column) -> Column:
+    """Groups of windows that may belong to one occurrence of an item of ``size`` words.
+
+    ``shift`` is a window's place in the text less its place in the item. It is the same throughout an unedited
+    occurrence. Where words were put in or left out it drifts, so shifts that differ by less than half an item
+    also share one of two overlapping ranges. The last group holds all windows, for an item with long insertions.
+    """
+    near = lambda offset: F.floor((shift + offset) / size)
+    group = lambda kind, place: F.struct(F.lit(kind).alias("kind"), place.cast("long").alias("place"))
+    return F.array(group(0, shift), group(1, near(F.lit(0))), group(2, near(F.floor(size / 2))), group(3, F.lit(0)))
+
+
 def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                        item_text: str = "text", item_id: str = "item_id", size: int = 8, fewest_words: int = 5,
                        least_windows: int = 6, least_share: float = 0.5) -> DataFrame:
@@ -120,7 +132,8 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     Returns ``doc_id, item_id, windows`` (distinct windows of the item found), ``share`` (of all its windows),
     ``changed`` (slot values that differ) and ``kind``: ``exact`` or ``reparameterised``. A pair counts if it
     shares ``least_windows`` windows of ``size`` words, or ``least_share`` of a short item's, and if no more than a tenth of the
-    item's slot values turned into several values. Windows with fewer than ``fewest_words`` real words
+    item's slot values turned into several values there. Both must hold for one occurrence of the item; the one with the
+    most windows, then the fewest changes, is returned. Windows with fewer than ``fewest_words`` real words
     are not used, nor are items shorter than ``size`` words. Null and empty texts match nothing. Rows that
     repeat an id count as one text. Ids must be integers; rows with a null id are not searched.
     """
@@ -131,16 +144,21 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     wanted = settle(items.mapInArrow(_windows(size, fewest_words, None), _WINDOWS))
     found = texts.mapInArrow(_windows(size, fewest_words, _sieve(wanted)), _WINDOWS)
     totals = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("hash").alias("total"))
-    pairs = settle(found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("new")).join(
-        wanted.select(F.col("id").alias("item_id"), "hash", F.col("slots").alias("old")), "hash").distinct())
-    matched = (pairs.groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("windows")).join(totals, "item_id")
+    pairs = settle(found.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("there"), F.col("slots").alias("new")).join(
+        wanted.select(F.col("id").alias("item_id"), "hash", F.col("at").alias("here"), "size", F.col("slots").alias("old")), "hash")
+        .select("doc_id", "item_id", "hash", "size", (F.col("there") - F.col("here")).alias("shift"), "old", "new").distinct())
+    tries = pairs.select("*", F.explode(_alignments(F.col("shift"), F.col("size"))).alias("alignment"))
+    keys = ["doc_id", "item_id", "alignment"]
+    matched = (tries.groupBy(keys).agg(F.countDistinct("hash").alias("windows")).join(totals, "item_id")
                .withColumn("share", F.col("windows") / F.col("total"))
                .where((F.col("windows") >= least_windows) | (F.col("share") >= least_share)))
-    slots = (pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("old", "new")).alias("slot"))
-             .groupBy("doc_id", "item_id", "slot.old").agg(F.countDistinct("slot.new").alias("values"),
-                                                           F.max((F.col("slot.old") != F.col("slot.new")).cast("int")).alias("changed"))
-             .groupBy("doc_id", "item_id").agg(F.count("*").alias("slots"), F.sum("changed").alias("changed"),
-                                               F.count_if(F.col("values") > 1).alias("torn")))
-    return (matched.join(slots, ["doc_id", "item_id"], "left").where(F.coalesce("torn", F.lit(0)) * 10 <= F.coalesce("slots", F.lit(0)))
-            .select("doc_id", "item_id", "windows", "share", F.coalesce("changed", F.lit(0)).alias("changed"),
-                    F.when(F.coalesce("changed", F.lit(0)) > 0, "reparameterised").otherwise("exact").alias("kind")))
+    slots = (tries.select(*keys, F.explode(F.arrays_zip("old", "new")).alias("slot"))
+             .groupBy(*keys, "slot.old").agg(F.countDistinct("slot.new").alias("values"),
+                                             F.max((F.col("slot.old") != F.col("slot.new")).cast("int")).alias("changed"))
+             .groupBy(keys).agg(F.count("*").alias("slots"), F.sum("changed").alias("changed"),
+                                F.count_if(F.col("values") > 1).alias("torn")))
+    changed = F.coalesce("changed", F.lit(0))
+    return (matched.join(slots, keys, "left").where(F.coalesce("torn", F.lit(0)) * 10 <= F.coalesce("slots", F.lit(0)))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", (-changed).alias("same"), "share")).alias("best"))
+            .select("doc_id", "item_id", "best.windows", "best.share", (-F.col("best.same")).alias("changed"),
+                    F.when(F.col("best.same") < 0, "reparameterised").otherwise("exact").alias("kind")))

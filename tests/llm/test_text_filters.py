@@ -28,6 +28,19 @@ def test_benchmark_items_with_new_parameters_are_found(spark):
     assert find_contamination(docs.limit(0), items).count() == 0
 
 
+def test_an_item_beside_its_variant_is_found(spark):
+    item = "A train leaves the old station at 60 km and reaches the river bridge after 15 minutes while another waits there"
+    other = item.replace("60", "95").replace("15", "40")
+    twice = "The red box holds 3 of the small green apples today. The red box holds 5 of the small green apples today."
+    edited = item.replace("reaches", "then slowly reaches")
+    texts = [f"{item}. {other}", f"Before it. {twice}", f"{other}. {edited}. {other}", f"{other}. {other.replace('95', '70')}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, twice)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.kind, r.share) for r in find_contamination(docs, items).collect()}
+    assert found.keys() == {(0, 7), (1, 8), (2, 7), (3, 7)}
+    assert found[0, 7] == ("exact", 1.0) and found[1, 8] == ("exact", 1.0) and found[3, 7] == ("reparameterised", 1.0)
+
+
 def test_longest_fixed_rule_holds(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/de/1#t", "http://notnet/x", "http://net", "no scheme", None]
