@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import settle
-from quarry.llm.tokens import Words, lowered, slices, words
+from quarry.llm.tokens import Words, lowered, mix, slices, words
 from quarry.session import ship_package
 
 # Units of measure and money, recognised after a number.
@@ -30,7 +30,7 @@ UNITS = (
 
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _SIEVE_BITS = 1 << 22
-_WINDOWS = "id long, at int, size int, hash long, slots array<long>"
+_WINDOWS = "id long, at int, size int, hash long, plain int, slots array<long>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -72,31 +72,52 @@ def _template(column: pa.Array, units: np.ndarray) -> tuple[Words, np.ndarray, n
     return found, own, np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, own)))
 
 
-def _windows(size: int, fewest_words: int, sieve: np.ndarray | None):
-    """Template windows of each text with the values in their slots; with ``sieve``, those that it passes."""
+def _windows(size: int, fewest_words: int, sieve: np.ndarray | None = None, plain: tuple[int, ...] = ()):
+    """Template windows of each text with the values in their slots; with ``sieve``, those that it passes.
+
+    Without ``sieve`` the texts are items, and those without a usable template window get windows of their plain
+    words instead, or a single one if they are shorter. ``plain`` has the lengths of such windows to find in texts.
+    """
     units = _unit_hashes()
+    passes = lambda key: sieve[(key % np.uint64(_SIEVE_BITS)).astype(np.int64)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found, own, template = _template(part["text"], units)
+                places = found.owner
+
+                def rows(at: np.ndarray, key: np.ndarray, plain_words: int, ends: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+                    owner = places[at]
+                    return pa.record_batch([
+                        part["id"].take(pa.array(owner)), (at - found.first[owner]).astype(np.int32),
+                        found.counts[owner].astype(np.int32), key.view(np.int64), np.full(len(at), plain_words, np.int32),
+                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values)),
+                    ], names=["id", "at", "size", "hash", "plain", "slots"])
+
                 at, key = found.windows(template, size)
                 slot = template <= _UNIT
                 filled = np.concatenate([[0], np.cumsum(slot)])
                 good = size - (filled[at + size] - filled[at]) >= fewest_words
                 if sieve is not None:
-                    good &= sieve[(key % np.uint64(_SIEVE_BITS)).astype(np.int64)]
+                    good &= passes(key)
                 at, key = at[good], key[good]
-                owner = found.owner[at]
                 values = own[slot].view(np.int64)
                 lengths = filled[at + size] - filled[at]
                 ends = np.cumsum(lengths)
                 index = np.arange(lengths.sum()) + np.repeat(filled[at] - (ends - lengths), lengths)
-                yield pa.record_batch([
-                    part["id"].take(pa.array(owner)), (at - found.first[owner]).astype(np.int32),
-                    found.counts[owner].astype(np.int32), key.view(np.int64),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values[index])),
-                ], names=["id", "at", "size", "hash", "slots"])
+                yield rows(at, key, 0, ends, values[index])
+                lacking = np.ones(len(found.counts), bool)
+                lacking[places[at]] = False
+                for length in range(1, size + 1) if sieve is None else plain:
+                    at, key = found.windows(own, length)
+                    key = mix(key + np.uint64(length))
+                    owner = places[at]
+                    good = lacking[owner] & (np.minimum(found.counts[owner], size) == length) if sieve is None else passes(key)
+                    # Without slots to compare, one place of a window in a text is enough.
+                    _, once = np.unique(np.stack([owner[good], key[good].view(np.int64)]), axis=1, return_index=True)
+                    at, key = at[good][once], key[good][once]
+                    yield rows(at, key, length, np.zeros(len(at), np.int64), values[:0])
 
     return run
 
@@ -134,15 +155,17 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     shares ``least_windows`` windows of ``size`` words, or ``least_share`` of a short item's, and if no more than a tenth of the
     item's slot values turned into several values there. Both must hold for one occurrence of the item; the one with the
     most windows, then the fewest changes, is returned. Windows with fewer than ``fewest_words`` real words
-    are not used, nor are items shorter than ``size`` words. Null and empty texts match nothing. Rows that
+    are not used. Items left without a window, such as short questions, sums and lists of names, are found by their
+    plain words, so only as they are; an item shorter than ``size`` words counts wherever all its words stand in a row. Null and empty texts match nothing. Rows that
     repeat an id count as one text. Ids must be integers; rows with a null id are not searched.
     """
     spark: SparkSession = df.sparkSession
     ship_package(spark)
     texts = df.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where("id is not null and text is not null")
-    wanted = settle(items.mapInArrow(_windows(size, fewest_words, None), _WINDOWS))
-    found = texts.mapInArrow(_windows(size, fewest_words, _sieve(wanted)), _WINDOWS)
+    wanted = settle(items.mapInArrow(_windows(size, fewest_words), _WINDOWS))
+    plain = tuple(row.plain for row in wanted.where("plain > 0").select("plain").distinct().collect())
+    found = texts.mapInArrow(_windows(size, fewest_words, _sieve(wanted), plain), _WINDOWS)
     totals = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("hash").alias("total"))
     pairs = settle(found.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("there"), F.col("slots").alias("new")).join(
         wanted.select(F.col("id").alias("item_id"), "hash", F.col("at").alias("here"), "size", F.col("slots").alias("old")), "hash")

@@ -41,6 +41,14 @@ def test_an_item_beside_its_variant_is_found(spark):
     assert found[0, 7] == ("exact", 1.0) and found[1, 8] == ("exact", 1.0) and found[3, 7] == ("reparameterised", 1.0)
 
 
+def test_short_items_and_lists_of_names_are_found(spark):
+    items = ["Who painted the ceiling?", "12 + 7 - 5 = ?", "in Anna Bert Carla Dora Emil Frida Gustav Hanna Ida Jakob", "Nobody asks this"]
+    texts = [f"Some text. {items[0]} And more. {items[0]}", f"Work out {items[1]}", f"They met {items[2]} there", "12 + 8 - 5 = ? Who painted the wall?", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.kind, r.share) for r in found} == {(i, i, "exact", 1.0) for i in range(3)} and len(found) == 3
+
+
 def test_longest_fixed_rule_holds(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/de/1#t", "http://notnet/x", "http://net", "no scheme", None]
