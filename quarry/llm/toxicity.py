@@ -1,8 +1,8 @@
 """Toxicity from a weighted lexicon that is matched over folded text.
 
 Folding undoes disguises: letters of other scripts that look Latin, digits and signs that stand for
-letters, accents and case. The lexicon holds word beginnings that labelled texts show to be toxic, each
-with its log odds. One Aho-Corasick automaton finds all of them, and the phrases that excuse them, in a
+letters, accents and case. The lexicon holds word beginnings and short words that labelled texts show to be
+toxic, each with its log odds. One Aho-Corasick automaton finds all of them, and the phrases that excuse them, in a
 single pass over each text.
 """
 
@@ -11,14 +11,13 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections.abc import Iterator
-from zlib import crc32
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.anchored_dedup import remove_repeats
 from quarry.llm.staging import settle
 from quarry.session import ship_package
 
@@ -56,26 +55,21 @@ def fold(text: str | None) -> str:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words once, with one of 64 bits for the word before."""
+    """Each text's words once, with its label."""
     for batch in batches:
-        words, bits, marks = [], [], []
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            own = fold(text.as_py()).split()
-            before = dict(zip(own, ["", *own]))
-            words += before
-            bits += [crc32(word.encode()) & 63 for word in before.values()]
-            marks += [toxic] * len(before)
-        near = (np.uint64(1) << np.array(bits, np.uint64)).view(np.int64)
-        yield pa.record_batch([pa.array(words, pa.string()), pa.array(near), pa.array(marks, pa.int32())],
-                              names=["word", "near", "toxic"])
+        held = [list(dict.fromkeys(fold(text.as_py()).split())) for text in batch["text"]]
+        row = pa.array([i for i, words in enumerate(held) for _ in words], pa.int64())
+        yield pa.record_batch([pa.array([word for words in held for word in words], pa.string()), batch["toxic"].take(row)],
+                              names=["word", "toxic"])
 
 
 def learn_lexicon(labelled: DataFrame, shortest: int = 4, longest: int = 12, least_texts: int = 5,
-                  least_share: float = 0.98, limit: int = 50_000) -> dict[str, float]:
+                  least_share: float = 0.98, limit: int = 50_000, passage: int = 8) -> dict[str, float]:
     """Weights of word beginnings from texts labelled ``toxic`` 0 or 1.
 
-    A beginning of ``shortest`` to ``longest`` letters counts if at least ``least_texts`` toxic texts hold
-    it, if ``least_share`` of the texts that hold it would be toxic at equal numbers of toxic and clean
+    A beginning of ``shortest`` to ``longest`` letters, or a whole shorter word (with a space after it), counts
+    if at least ``least_texts`` toxic texts hold it outside passages of ``passage`` words copied from another,
+    if ``least_share`` of the texts that hold it would be toxic at equal numbers of toxic and clean
     texts, and if chance alone would not bring this about for any of the beginnings. Of nested
     beginnings the best proven one stays. At most ``limit``, best proven first, are kept; that bounds what
     tasks receive. Texts with a null label are not used; without both labels the lexicon is empty.
@@ -85,19 +79,16 @@ def learn_lexicon(labelled: DataFrame, shortest: int = 4, longest: int = 12, lea
     total = labelled.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     if not total.toxic or not total.clean:
         return {}
-    # Copies of a toxic text make all its words look toxic, but always after the same word. So toxic texts
-    # count only as far as the words before differ, by a count of distinct values in 64 bits.
-    sums = [F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"), F.bit_or("near").alias("near")]
-    words = (labelled.mapInArrow(_distinct_words, "word string, near long, toxic int")
-             .select("word", "toxic", F.lit(1).alias("texts"), F.when(F.col("toxic") == 1, F.col("near")).otherwise(F.lit(0)).alias("near"))
-             .groupBy("word").agg(*sums))
-    length = F.explode(F.sequence(F.lit(shortest), F.least(F.length("word"), F.lit(longest))))
-    starts = (words.where(F.length("word") >= shortest).select("*", length.alias("length"))
-              .groupBy(F.substring("word", F.lit(1), F.col("length")).alias("start")).agg(*sums))
-    free = 64 - F.bit_count("near")
-    varied = F.when(free > 0, F.least(F.col("toxic"), F.round(64 * F.log(64 / free)))).otherwise(F.col("toxic"))
-    starts = settle(starts.where("toxic > 0").select(
-        "start", (F.col("texts") - F.col("toxic") + varied).alias("texts"), varied.alias("toxic")))
+    # Copies of a toxic text or passage make all its words look toxic, so only the first of them counts.
+    toxic = labelled.where("toxic = 1").select(F.xxhash64("text").alias("id"), "text").dropDuplicates(["id"])
+    fresh = remove_repeats(toxic, doc_id="id", window=passage).select(F.col("kept_text").alias("text"), F.lit(1).alias("toxic"))
+    sums = [F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")]
+    words = (fresh.unionByName(labelled.where("toxic = 0")).mapInArrow(_distinct_words, "word string, toxic int")
+             .withColumn("texts", F.lit(1)).groupBy("word").agg(*sums))
+    lengths = F.sequence(F.lit(shortest), F.least(F.length("word"), F.lit(longest)))
+    beginnings = F.when(F.length("word") < shortest, F.array(F.concat("word", F.lit(" ")))).otherwise(
+        F.transform(lengths, lambda n: F.substring("word", F.lit(1), n)))
+    starts = settle(words.select("*", F.explode(beginnings).alias("start")).groupBy("start").agg(*sums).where("toxic > 0"))
     number = starts.count()
     # Log likelihood ratio of the share found against the share of toxic texts among all.
     base, share = total.toxic / (total.toxic + total.clean), F.col("toxic") / F.col("texts")
@@ -118,7 +109,7 @@ def learn_lexicon(labelled: DataFrame, shortest: int = 4, longest: int = 12, lea
 def _automaton(lexicon: dict[str, float], exceptions: tuple[str, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for start, weight in lexicon.items():
-        automaton.add_word(" " + start, (len(start) + 1, start, weight))
+        automaton.add_word(" " + start, (len(start) + 1, start.strip(), weight))
     for phrase in exceptions:
         folded = fold(phrase)
         automaton.add_word(folded, (len(folded), None, 0.0))

@@ -17,6 +17,17 @@ def test_disguised_words_score_like_plain_ones(spark):
     assert fold("É1!") == " ei " and score_toxicity(docs.limit(0), {}).count() == 0
 
 
+def test_words_of_fixed_phrases_and_short_words_are_learned(spark):
+    toxic = [(f"word{i} {'you vileword' if i % 2 else 'just zug'} next{i} more", 1) for i in range(60)]
+    copies = [("this copied text has words that stand nowhere else", 1)] * 40
+    clean = [(f"word{i} you kind just zugs next{i} more", 0) for i in range(300)]
+    lexicon = learn_lexicon(spark.createDataFrame(toxic + copies + clean, "text string, toxic int"))
+    assert len(lexicon) == 2 and "zug " in lexicon and any("viieword".startswith(start) for start in lexicon)
+    docs = spark.createDataFrame(list(enumerate(["you vileword", "a ZUG!", "two zugs", "a copied text"])), "doc_id long, text string")
+    found = {r.doc_id: (r.score >= 0.7, len(r.matches)) for r in score_toxicity(docs, lexicon).collect()}
+    assert found == {0: (True, 1), 1: (True, 1), 2: (False, 0), 3: (False, 0)}
+
+
 def test_benchmark_items_with_new_parameters_are_found(spark):
     item = "A train leaves the old station at 60 km and reaches the river bridge after 15 minutes while another waits there"
     other = item.replace("60", "95").replace("15", "40")
