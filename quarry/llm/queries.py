@@ -9,6 +9,7 @@ from quarry.llm.anchored_dedup import remove_repeats
 from quarry.llm.histogram_shards import ROW_BYTES, shard_by_bytes
 from quarry.llm.line_quality import judge_quality
 from quarry.llm.pivotal_mix import choose_copies
+from quarry.llm.periodic_runs import find_runs
 from quarry.llm.pitman_yor import score_texts
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.template_match import find_contamination
@@ -56,6 +57,20 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def text_runs(documents: DataFrame) -> DataFrame:
+    """Number of runs of each document, the one that repeats most often, and digests of all runs and of what is left."""
+    # Lengths over periods are compared by cross products, so equal ratios are ties.
+    better = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    most = F.get(F.array_sort("runs", lambda a, b: F.coalesce(
+        *[F.nullif(F.signum(x).cast("int"), F.lit(0)) for x in (better(a, b), a["start"] - b["start"], a["period"] - b["period"])],
+        F.lit(0))), F.lit(0))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return find_runs(documents).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
 def _bucket(modulus: int) -> Column:
     """Fold of a document by the CRC-32 of its id's digits."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus
