@@ -11,6 +11,7 @@ from quarry.llm.line_quality import judge_quality
 from quarry.llm.pivotal_mix import choose_copies
 from quarry.llm.periodic_runs import find_runs
 from quarry.llm.pitman_yor import score_texts
+from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.shingle_join import near_duplicates
 from quarry.llm.template_match import find_contamination
 from quarry.llm.toxicity import learn_lexicon, score_toxicity
@@ -71,6 +72,16 @@ def text_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each kind stand in each document, a digest of their places, and the places of all secrets."""
+    plain = F.filter("findings", lambda found: found["layers"] == "")
+    listed = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    number = lambda kind: F.size(F.filter(plain, lambda found: found["kind"] == kind)).cast("long")
+    return scan_secrets(read_table(spark, root, "documents")).select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in KINDS], F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"))
+
+
 def _bucket(modulus: int) -> Column:
     """Fold of a document by the CRC-32 of its id's digits."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus
