@@ -85,9 +85,9 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, [tuple(x) for x in r.findings]) for r in found.collect()) == [(0, one), (1, []), (1, []), (2, one), (2, one), (3, [])]
 
 
-def test_digest_of_every_document(spark, tiny):
-    texts = {r.doc_id: r.text or "" for r in read_table(spark, tiny, "documents").collect()}
-    found = document_secrets(spark, tiny).collect()
+def test_digest_of_every_document(spark, small):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small, "documents").collect()}
+    found = document_secrets(spark, small).collect()
     assert {r.doc_id for r in found} == set(texts) and any(r.n_assign for r in found)
     for r in found:
         spans = sorted(plain(texts[r.doc_id]), key=lambda x: (x[1], KINDS.index(x[0])))
