@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.anchored_dedup import remove_repeats
+from quarry.llm.collocations import collocations
 from quarry.llm.histogram_shards import ROW_BYTES, shard_by_bytes
 from quarry.llm.line_quality import judge_quality
 from quarry.llm.pivotal_mix import choose_copies
@@ -72,6 +73,11 @@ def text_runs(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
 
 
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, root, "documents"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """How many secrets of each kind stand in each document, a digest of their places, and the places of all secrets."""
     plain = F.filter("findings", lambda found: found["layers"] == "")

@@ -109,12 +109,8 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
-def words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find the words of every text in ``column``; ``lower`` folds A-Z first."""
-    data, bounds = text_bytes(column)
-    if lower:
-        data = lowered(data)
-    inside = (data != 32) & ((data < 9) | (data > 13))
+def spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    """The runs of bytes that are ``inside`` a word, in texts that begin at ``bounds``."""
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -126,6 +122,14 @@ def words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, bounds))
 
 
+def words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
+    """Find the words of every text in ``column``; ``lower`` folds A-Z first."""
+    data, bounds = text_bytes(column)
+    if lower:
+        data = lowered(data)
+    return spans(data, bounds, (data != 32) & ((data < 9) | (data > 13)))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``limit`` bytes of text (one text at least)."""
     if not batch.num_rows:
