@@ -28,7 +28,7 @@ _ROLE[[*b".,;:!?", *range(10, 14)]] = 2
 
 TURN = 13  # bits by which a phrase's key is turned for each further word
 PARTS = 16  # a stripe travels in as many parts, so that a common beginning is merged by many tasks
-ROWS = 1 << 21  # counts that a task gathers before it passes them on
+ROWS = 750_000  # counts that a task gathers before it passes them on
 SIEVE_BITS = 1 << 26  # size of the sieve of frequent phrases that tasks receive (8 MB at any input size)
 
 
@@ -67,7 +67,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], count: Callable[[pa.RecordBatch
     """Counts of many slices of text, added up."""
     parts: list[pa.Table] = []
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1 << 20):
             parts.append(_added([count(part)], by))
             if sum(map(len, parts)) >= ROWS:
                 parts = [_added(parts, by)]
