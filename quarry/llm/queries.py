@@ -100,11 +100,17 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
                          "base_score", "score")
 
 
-def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of each document by a lexicon learned from two thirds of the labels."""
+def document_toxicity(spark: SparkSession, root: str, most_labels: int = 50_000) -> DataFrame:
+    """Toxicity of each document by a lexicon learned from two thirds of the labels.
+
+    The lexicon is learned from about ``most_labels`` of them, chosen by a hash of the id; all documents are scored.
+    """
     documents = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels").where(_bucket(3) != 1).select("doc_id", "toxic")
-    lexicon = learn_lexicon(documents.join(labels, "doc_id").select("text", "toxic"))
+    share = min(1.0, most_labels / max(labels.count(), 1))
+    # So few ids go to every task, and only the texts that they name move.
+    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+    lexicon = learn_lexicon(documents.join(chosen, "doc_id").select("text", "toxic"))
     return score_toxicity(documents, lexicon).select(
         "doc_id", (_bucket(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "matches")
 
@@ -113,9 +119,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 HOST_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's url is allowed, by fixed rules and by what they imply for other urls."""
-    return judge_urls(read_table(spark, root, "pages"), HOST_RULES)
+def page_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether each page's url is allowed, by fixed rules and by what labelled urls teach about the others."""
+    return judge_urls(pages, HOST_RULES, labelled)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -72,11 +72,11 @@ def _template(column: pa.Array, units: np.ndarray) -> tuple[Words, np.ndarray, n
     return found, own, np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, own)))
 
 
-def _windows(size: int, fewest_words: int, sieve: np.ndarray | None = None, plain: tuple[int, ...] = ()):
+def _windows(size: int, fewest_words: int, shortest: int = 1, sieve: np.ndarray | None = None, plain: tuple[int, ...] = ()):
     """Template windows of each text with the values in their slots; with ``sieve``, those that it passes.
 
     Without ``sieve`` the texts are items, and those without a usable template window get windows of their plain
-    words instead, or a single one if they are shorter. ``plain`` has the lengths of such windows to find in texts.
+    words instead, or a single one if they are shorter, but of at least ``shortest`` words. ``plain`` has the lengths of such windows to find in texts.
     """
     units = _unit_hashes()
     passes = lambda key: sieve[(key % np.uint64(_SIEVE_BITS)).astype(np.int64)]
@@ -109,7 +109,7 @@ def _windows(size: int, fewest_words: int, sieve: np.ndarray | None = None, plai
                 yield rows(at, key, 0, ends, values[index])
                 lacking = np.ones(len(found.counts), bool)
                 lacking[places[at]] = False
-                for length in range(1, size + 1) if sieve is None else plain:
+                for length in range(shortest, size + 1) if sieve is None else plain:
                     at, key = found.windows(own, length)
                     key = mix(key + np.uint64(length))
                     owner = places[at]
@@ -147,7 +147,7 @@ def _alignments(shift: Column, size: Column) -> Column:
 
 def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                        item_text: str = "text", item_id: str = "item_id", size: int = 8, fewest_words: int = 5,
-                       least_windows: int = 6, least_share: float = 0.5) -> DataFrame:
+                       least_windows: int = 6, least_share: float = 0.5, shortest: int = 3) -> DataFrame:
     """Texts that hold a benchmark item, one row per text and item.
 
     Returns ``doc_id, item_id, windows`` (distinct windows of the item found), ``share`` (of all its windows),
@@ -156,16 +156,17 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     item's slot values turned into several values there. Both must hold for one occurrence of the item; the one with the
     most windows, then the fewest changes, is returned. Windows with fewer than ``fewest_words`` real words
     are not used. Items left without a window, such as short questions, sums and lists of names, are found by their
-    plain words, so only as they are; an item shorter than ``size`` words counts wherever all its words stand in a row. Null and empty texts match nothing. Rows that
+    plain words, so only as they are; an item shorter than ``size`` words counts wherever all its words stand in a row.
+    An item of fewer than ``shortest`` words would match texts that merely use them, so it isn't searched; ``unsearchable`` lists such items. Null and empty texts match nothing. Rows that
     repeat an id count as one text. Ids must be integers; rows with a null id are not searched.
     """
     spark: SparkSession = df.sparkSession
     ship_package(spark)
     texts = df.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where("id is not null and text is not null")
-    wanted = settle(items.mapInArrow(_windows(size, fewest_words), _WINDOWS))
+    wanted = settle(items.mapInArrow(_windows(size, fewest_words, shortest), _WINDOWS))
     plain = tuple(row.plain for row in wanted.where("plain > 0").select("plain").distinct().collect())
-    found = texts.mapInArrow(_windows(size, fewest_words, _sieve(wanted), plain), _WINDOWS)
+    found = texts.mapInArrow(_windows(size, fewest_words, sieve=_sieve(wanted), plain=plain), _WINDOWS)
     totals = wanted.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("hash").alias("total"))
     pairs = settle(found.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("there"), F.col("slots").alias("new")).join(
         wanted.select(F.col("id").alias("item_id"), "hash", F.col("at").alias("here"), "size", F.col("slots").alias("old")), "hash")
@@ -185,3 +186,9 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", (-changed).alias("same"), "share")).alias("best"))
             .select("doc_id", "item_id", "best.windows", "best.share", (-F.col("best.same")).alias("changed"),
                     F.when(F.col("best.same") < 0, "reparameterised").otherwise("exact").alias("kind")))
+
+
+def unsearchable(benchmark: DataFrame, item_text: str = "text", item_id: str = "item_id", shortest: int = 3) -> DataFrame:
+    """Ids of the items that ``find_contamination`` can't search, as they have fewer than ``shortest`` words."""
+    words = F.coalesce(F.regexp_count(item_text, F.lit(r"[^ \t-\r]+")), F.lit(0))
+    return benchmark.where(words < shortest).select(item_id)

@@ -64,15 +64,15 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_lexicon(labelled: DataFrame, shortest: int = 4, longest: int = 12, least_texts: int = 5,
-                  least_share: float = 0.98, limit: int = 50_000, passage: int = 8) -> dict[str, float]:
+                  least_share: float = 0.98, passage: int = 8) -> dict[str, float]:
     """Weights of word beginnings from texts labelled ``toxic`` 0 or 1.
 
     A beginning of ``shortest`` to ``longest`` letters, or a whole shorter word (with a space after it), counts
     if at least ``least_texts`` toxic texts hold it outside passages of ``passage`` words copied from another,
     if ``least_share`` of the texts that hold it would be toxic at equal numbers of toxic and clean
     texts, and if chance alone would not bring this about for any of the beginnings. Of nested
-    beginnings the best proven one stays. At most ``limit``, best proven first, are kept; that bounds what
-    tasks receive. Texts with a null label are not used; without both labels the lexicon is empty.
+    beginnings the best proven one stays. Tasks receive the whole lexicon, so give a bounded number of labelled
+    texts. Texts with a null label are not used; without both labels the lexicon is empty.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -96,7 +96,7 @@ def learn_lexicon(labelled: DataFrame, shortest: int = 4, longest: int = 12, lea
     odds = (F.col("toxic") + 0.5) / (F.col("texts") - F.col("toxic") + 0.5) * (total.clean / total.toxic)
     chosen = (starts.where((F.col("toxic") >= least_texts) & (proof >= math.log(100 * number + 1))).select("start", F.log(odds).alias("weight"), proof.alias("proof"))
               .where(F.col("weight") >= math.log(least_share / (1 - least_share)))
-              .orderBy(F.desc("proof"), F.length("start"), "start").limit(limit).collect())
+              .orderBy(F.desc("proof"), F.length("start"), "start").collect())
     lexicon, within = {}, set()
     for row in chosen:
         parts = {row.start[:n] for n in range(shortest, len(row.start) + 1)}

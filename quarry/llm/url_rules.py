@@ -32,7 +32,7 @@ def fixed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     longest = sorted(rules, key=lambda r: (-len(r[0] + r[1]), r))
     fits = [F.when(((host == h) | host.endswith("." + h)) & path.startswith(p),
                    F.struct(F.lit(h + p).alias("rule"), F.lit(v).alias("verdict"))) for h, p, v in longest]
-    return F.coalesce(*fits)
+    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
 def url_tokens(url: Column) -> Column:
@@ -42,18 +42,17 @@ def url_tokens(url: Column) -> Column:
     return F.sort_array(F.array_distinct(tokens))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.9) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_urls: int = 3, least_confidence: float = 0.9) -> DataFrame:
     """Association rules from ``tokens`` and ``verdict`` rows: ``tokens, verdict, confidence, support``.
 
-    FP-growth finds token combinations in at least ``least_support`` of the urls. Those that lead to a
-    verdict with ``least_confidence`` stay, unless a part of them does so as surely. Their number depends on
-    the support alone, not on the number of urls.
+    FP-growth finds token combinations in at least ``least_urls`` of the urls. Those that lead to a
+    verdict with ``least_confidence`` stay, unless a part of them does so as surely.
     """
     items = settle(labelled.where("verdict is not null").select(
         F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items")))
     if items.isEmpty():
         return items.sparkSession.createDataFrame([], "tokens array<string>, verdict string, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least_urls / items.count()), minConfidence=least_confidence).fit(items)
     rules = settle(model.associationRules.where(F.col("consequent")[0].isin(*_VERDICTS)).select(
         F.sort_array("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], F.lit(9), F.lit(99)).alias("verdict"),
         "confidence", "support"))
@@ -79,18 +78,23 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return reduced.join(best, "known", "left").withColumn("mined", F.col("rank.verdict")).drop("known", "rank")
 
 
-def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url", key: str = "page_id",
-               least_support: float = 0.01, least_confidence: float = 0.9) -> DataFrame:
+def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str, str]], labelled: DataFrame, url: str = "url", key: str = "page_id",
+               least_urls: int = 3, least_confidence: float = 0.9, most_labels: int = 100_000) -> DataFrame:
     """``key, host, path, rule, verdict, mined`` for every row.
 
-    Urls that a fixed rule decides are the labels from which association rules for the others are mined.
-    A url that no rule of either kind fits is allowed, as are null urls and those without ``://``, whose
-    host and path are empty. Repeated rows are judged alike and all kept.
+    ``labelled`` has urls (``url``) with a ``verdict``, ``allow`` or ``block``; association rules mined from them judge the urls
+    that no fixed rule decides. About ``most_labels`` of them are used, chosen by a hash of the url, so that the number of
+    rules is bounded. A url that no rule of either kind fits is allowed, as are null urls and those without
+    ``://``, whose host and path are empty. Repeated rows are judged alike and all kept; repeated
+    labels count as often as they occur. Without labels only the fixed rules judge. Very long urls are judged whole. Other columns are not used.
     """
+    known = labelled.where(F.col(url).isNotNull() & F.col("verdict").isin("allow", "block"))
+    share = min(1.0, most_labels / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64(url), F.lit(1 << 20)) < share * (1 << 20))
+    mined = mine_rules(known.select(url_tokens(F.col(url)).alias("tokens"), "verdict"), least_urls, least_confidence)
     address = df.select(F.col(key), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
                         url_tokens(F.col(url)).alias("tokens"))
     decided = address.withColumn("fixed", fixed_rule(F.col("host"), F.col("path"), rules))
-    mined = mine_rules(decided.select("tokens", F.col("fixed.verdict").alias("verdict")), least_support, least_confidence)
     return match_rules(decided, mined).select(
         key, "host", "path", F.col("fixed.rule").alias("rule"),
         F.coalesce("fixed.verdict", "mined", F.lit("allow")).alias("verdict"), "mined")

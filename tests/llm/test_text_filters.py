@@ -1,7 +1,12 @@
 """Toxicity, benchmark matches, url verdicts and preference pairs on small rows made up for the tests."""
 
+import random
+import re
+from collections import Counter
+from itertools import combinations
+
 from quarry.llm.preference_format import preference_pairs
-from quarry.llm.template_match import find_contamination
+from quarry.llm.template_match import find_contamination, unsearchable
 from quarry.llm.toxicity import fold, learn_lexicon, score_toxicity
 from quarry.llm.url_rules import judge_urls
 
@@ -60,16 +65,49 @@ def test_short_items_and_lists_of_names_are_found(spark):
     assert {(r.doc_id, r.item_id, r.kind, r.share) for r in found} == {(i, i, "exact", 1.0) for i in range(3)} and len(found) == 3
 
 
+def test_an_item_of_one_or_two_words_is_not_searched(spark):
+    docs = spark.createDataFrame([(1, "Yes. That is a text"), (2, "no more of this")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes."), (2, "No more"), (3, None), (4, "more of this")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()] == [(2, 4)]
+    assert sorted(r.item_id for r in unsearchable(items).collect()) == [1, 2, 3]
+
+
 def test_longest_fixed_rule_holds(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     urls = ["http://a.Example.NET/en/1?x", "https://example.net/de/1#t", "http://notnet/x", "http://net", "no scheme", None]
-    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, rules, spark.createDataFrame([], "url string, verdict string")).collect()}
     assert [(found[i].host, found[i].path, found[i].rule) for i in range(6)] == [
         ("a.example.net", "/en/1", "example.net/en/"), ("example.net", "/de/1", "net/"), ("notnet", "/x", None),
         ("net", "", None), ("", "", None), ("", "", None)]
     assert found[0].verdict == "allow" and found[1].verdict == "block" and found[5].verdict == "allow"
 
 
+def test_mined_rules_equal_a_search_of_all_combinations(spark):
+    rng = random.Random(5)
+    name = lambda: (f"http://{rng.choice(['win', 'news', 'shop', 'blog'])}.{rng.choice(['big', 'red', 'old'])}.example/{rng.choice(['a', 'b', 'c'])}", None)[rng.random() < 0.02]
+    tokens = lambda url: frozenset(re.findall("[a-z]+", url[7:])) if url else frozenset()
+    wicked = lambda own: {"win", "big"} <= own or "shop" in own and "c" in own
+    labels = [(url, rng.choice(["allow", "block"]) if rng.random() < 0.02 else "block" if wicked(tokens(url)) else "allow") for url in (name() for _ in range(400))]
+    support, blocked = Counter(), Counter()
+    for url, verdict in labels:
+        for size in range(1, 6):
+            for part in combinations(sorted(tokens(url)), size):
+                support[part] += 1
+                blocked[part] += verdict == "block"
+    rules = [(max(blocked[p], n - blocked[p]) / n, max(blocked[p], n - blocked[p]), "block" if 2 * blocked[p] > n else "allow", set(p)) for p, n in support.items()]
+    rules = [r for r in rules if r[0] >= 0.9 and r[1] >= 3]
+    pages = [(i, name()) for i in range(80)] + [(80, "http://win.big.example/new"), (80, "http://win.big.example/new"), (81, "http://other/"), (82, "http://x/" + "long/" * 20_000)]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), [], spark.createDataFrame(labels, "url string, verdict string")).collect()
+    assert len(found) == len(pages)
+    for row in found:
+        own = tokens(dict(pages)[row.page_id])
+        fitting = [r for r in rules if r[3] <= own]
+        best = max((r[:2] for r in fitting), default=None)
+        assert row.verdict in ({r[2] for r in fitting if r[:2] == best} or {"allow"})
+        assert (row.mined is None) == (not fitting)
+
+
 def test_common_turns_are_rendered_once(spark):
     turns = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (1, 1, "assistant", "good"), (2, 0, "user", None), (3, 0, "user", "only")]
