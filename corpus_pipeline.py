@@ -14,6 +14,7 @@ from quarry.llm.line_quality import judge_quality
 from quarry.llm.pivotal_mix import mix
 from quarry.llm.queries import word_count
 from quarry.llm.shingle_join import near_duplicates
+from quarry.llm.staging import settle
 from quarry.llm.template_match import find_contamination
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
@@ -26,8 +27,16 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near duplicates.
+
+    Rows that repeat an id are one document, of which the row with the first text in byte order stays. Rows with a null id all stay.
+    """
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    decided = settle(groups.where("rows > 1 or doc_id <> first"))
+    again = (docs.join(decided.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))
+    return docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(again)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
