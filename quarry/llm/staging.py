@@ -1,21 +1,12 @@
-"""Cutting lineage between the steps of an operator."""
+"""Storing steps of an operator, and how finely to part them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from quarry.session import shared_dir
+from quarry.session import settle
 
-
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the cluster's shared checkpoint folder and go on from there.
-
-    Later steps read the stored rows, so they neither repeat the work nor lose it with an executor.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint()
+__all__ = ["partitions", "settle"]
 
 
 def partitions(spark: SparkSession) -> int:
