@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -48,9 +48,35 @@ def pending(source: DataFrame, written: DataFrame, quarantined: DataFrame, key:
     return source.join(done, list(key), "left_anti")
 
 
+def resume_load(spark: SparkSession, source: DataFrame, target: str, quarantine: str, key: Sequence[str],
+                accepted: Column) -> DataFrame:
+    """Load the distinct ``source`` rows that no earlier run has handled; all handled rows with ``outcome`` and ``run``.
+
+    Rows for which ``accepted`` is true are appended to the Parquet folder ``target``, the others to ``quarantine``.
+    What these two hold tells what earlier runs have finished, wherever they broke off: a write that failed
+    leaves no rows. ``run`` numbers the runs from 1. Running again with the same source adds nothing.
+    """
+    shape = source.withColumn("run", F.lit(1)).schema
+    stored = {place: spark.read.schema(shape).parquet(place) if _exists(spark, place) else spark.createDataFrame([], shape)
+              for place in (target, quarantine)}
+    written, refused = stored[target], stored[quarantine]
+    run = (written.select("run").unionAll(refused.select("run")).agg(F.max("run")).first()[0] or 0) + 1
+    todo = pending(source.distinct(), written, refused, key).withColumn("run", F.lit(run))
+    good = F.coalesce(accepted, F.lit(False))
+    todo.filter(good).write.mode("append").parquet(target)
+    todo.filter(~good).write.mode("append").parquet(quarantine)
+    label = lambda place, name: spark.read.schema(shape).parquet(place).withColumn("outcome", F.lit(name))
+    return label(target, "written").unionByName(label(quarantine, "quarantined"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def isolate_rejected(df: DataFrame, write, written_keys, key: Sequence[str],
                      connection_errors: tuple = (ConnectionError, OSError)) -> DataFrame:
-    """Write ``df`` with ``write(part)``; bisect parts the sink refuses until single rows remain.
+    """Write ``df`` with ``write(part)``; bisect parts the sink refuses until one distinct row remains.
 
     Before retrying a part, rows whose key ``written_keys()`` already reports are
     removed (a failed write may have committed some partitions). Connection errors
@@ -73,7 +99,7 @@ def isolate_rejected(df: DataFrame, write, written_keys, key: Sequence[str],
         except connection_errors:
             raise
         except Exception as err:
-            if part.limit(2).count() == 1:
+            if part.distinct().limit(2).count() == 1:  # equal rows can't be told apart, so all go
                 refused.append(part.withColumn("error", F.lit(str(err))))
                 continue
             half = F.pmod(F.xxhash64(*cols, F.lit(depth)), F.lit(2))

@@ -14,7 +14,7 @@ from quarry.operators.neighbors import centred_mean, with_neighbors
 from quarry.operators.relational import latest_per_key
 from quarry.session import use_utc, work_dir
 from quarry.sources.tables import read_table, stream_table
-from quarry.streaming import sinks
+from quarry.streaming import history, sinks
 
 # Operation categories; the second label is spelled as the downstream reports expect.
 OP_CATEGORIES = {"debit": "transactional", "credit": "transactional", "view": "non-transctional"}
@@ -163,7 +163,24 @@ def daily_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.latest_from_batches(spark, f"{out}/batches", ["accno", "day_start"])
 
 
+def holder_history(spark: SparkSession, root: str, interval: str = "1 second") -> DataFrame:
+    """Type-2 history of account holders, kept current from the stream of counter operations."""
+    use_utc(spark)
+    out = work_dir(spark, "account-holders")
+    history.keep(stream_table(spark, root, "counter_ops", max_files_per_trigger=1), f"{out}/holders", f"{out}/checkpoint", interval)
+    return history.current(spark, f"{out}/holders")
+
+
 # DuckDB statements of the same results, used to check the jobs above.
+HOLDER_HISTORY_SQL = """
+WITH o AS (SELECT accno, lower(trim(holder, ' ')) AS holder, CAST(op_ts AS DATE) AS day, op_ts, op_id FROM counter_ops),
+d AS (SELECT * FROM o WHERE holder <> '' QUALIFY row_number() OVER (PARTITION BY accno, day ORDER BY op_ts DESC, op_id DESC) = 1),
+v AS (SELECT * FROM d QUALIFY holder IS DISTINCT FROM lag(holder) OVER (PARTITION BY accno ORDER BY day))
+SELECT accno, holder, day AS s_dt, coalesce(lead(day) OVER w, DATE '9999-12-31') AS e_dt,
+       CASE WHEN lead(day) OVER w IS NULL THEN 'Y' ELSE 'N' END AS is_active
+FROM v WINDOW w AS (PARTITION BY accno ORDER BY day)
+"""
+
 _OPS = "SELECT *, lower(trim(operation)) AS op_kind FROM (SELECT DISTINCT * FROM account_ops)"
 
 OP_CATEGORY_SQL = f"""

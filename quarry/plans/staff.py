@@ -251,6 +251,30 @@ def partitioned_catalog(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT country, dept, count(*) AS staff FROM {db}.staff_ext GROUP BY country, dept")
 
 
+OPTIONAL = ["age", "salary", "city", "country", "last_login"]
+
+
+def complete_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staff rows without gaps as a table; per department, how many rows are complete, placed or blank."""
+    base = work_dir(spark, "staff-complete")
+    staff = _staff(spark, root)
+    table = "staff_complete_" + base.rsplit("-", 1)[-1]
+    staff.dropna("any", subset=OPTIONAL).write.option("path", f"{base}/data").saveAsTable(table)
+    filled = sum(F.col(c).isNotNull().cast("int") for c in OPTIONAL)
+    return staff.groupBy("dept").agg(
+        F.count("*").alias("staff"), F.count_if(filled == len(OPTIONAL)).alias("complete"),
+        F.count_if(F.col("city").isNotNull() & F.col("country").isNotNull()).alias("placed"), F.count_if(filled == 0).alias("blank"))
+
+
+COMPLETE_PUBLISH_SQL = """
+SELECT dept, count(*) AS staff,
+       count(*) FILTER (WHERE age IS NOT NULL AND salary IS NOT NULL AND city IS NOT NULL AND country IS NOT NULL AND last_login IS NOT NULL) AS complete,
+       count(*) FILTER (WHERE city IS NOT NULL AND country IS NOT NULL) AS placed,
+       count(*) FILTER (WHERE coalesce(CAST(age AS VARCHAR), CAST(salary AS VARCHAR), city, country, CAST(last_login AS VARCHAR)) IS NULL) AS blank
+FROM staff GROUP BY dept
+"""
+
+
 def catalog_description(spark: SparkSession, db_table: str) -> DataFrame:
     """Partition columns of a catalog table, from ``DESCRIBE TABLE EXTENDED``."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {db_table}").collect()

@@ -1,8 +1,7 @@
 """Trading jobs over the landed ``trade_msgs`` topic and the ``instruments`` table.
 
 Batch jobs decode the distinct records once; streaming jobs read the topic
-folder as a file stream, drop re-deliveries with watermark-bounded state and run
-until the input present is drained (``availableNow``), writing through a
+folder as a file stream, drop re-deliveries and run until the input present is drained (``availableNow``), writing through a
 checkpoint under the shared folder so a stopped run resumes where it stopped.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import salted_join
 from quarry.session import ship_package, use_utc, work_dir
-from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, distinct_records, is_json_object, payload_text,
+from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, decode_trades, distinct_records, is_json_object, json_object, payload_text,
                                      valid_trades)
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
@@ -37,6 +36,19 @@ def _trade_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_trades(stream_table(spark, root, "trade_msgs"))
 
 
+def _landed_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trades as they land, re-deliveries included, for jobs that only append rows.
+
+    Such a job needs no state; ``_once`` drops the re-deliveries when its output is read.
+    """
+    use_utc(spark)
+    return decode_trades(stream_table(spark, root, "trade_msgs")).filter("valid")
+
+
+def _once(rows: DataFrame, keys=RECORD_KEY) -> DataFrame:
+    return rows.dropDuplicates(list(keys))
+
+
 # ----------------------------------------------------------------- batch analytics
 
 def amount_describe(spark: SparkSession, root: str) -> DataFrame:
@@ -141,9 +153,19 @@ def sample_n(spark: SparkSession, root: str, n: int = 1000, seed: int = SEED) ->
 
 def json_strict_read(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct payload parsed in fail-fast mode: a malformed one fails the job."""
-    records = distinct_records(read_table(spark, root, "trade_msgs"))
+    return strict_trades(distinct_records(read_table(spark, root, "trade_msgs")))
+
+
+def strict_trades(records: DataFrame) -> DataFrame:
+    """Fields of trade payloads; a payload that isn't one object, or has a value of another type, raises an error."""
+    texts = ("id", "type", "time")
+    kinds = json_object(payload_text(), f"struct<{', '.join(f'{name}: variant' for name in texts)}>")
+    typed = F.lit(True)
+    for name in texts:
+        typed &= F.coalesce(F.schema_of_variant(kinds[name]).isin("STRING", "VOID"), F.lit(True))
     parsed = F.from_json(payload_text(), TRADE_SCHEMA, {"mode": "FAILFAST"})
-    whole = F.when(is_json_object(payload_text()), parsed).otherwise(F.raise_error(F.lit("malformed record: not one JSON object")))
+    fault = F.when(~is_json_object(payload_text()), "not one JSON object").when(~typed, "a value of another type")
+    whole = F.when(fault.isNull(), parsed).otherwise(F.raise_error(F.concat(F.lit("malformed record: "), fault)))
     return records.select(whole.alias("p")).select("p.*")
 
 
@@ -176,35 +198,35 @@ def max_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def instrument_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Stream-static inner join: each valid trade with its instrument, late trades included."""
-    stream = _trade_stream(spark, root).join(instruments(spark, root), "symbol").select(
+    stream = _landed_trades(spark, root).join(instruments(spark, root), "symbol").select(
         "msg_partition", "msg_offset", "symbol", "side", "amount", "event_time", "company", "sector",
         "currency", (F.col("amount").cast("bigint") * F.col("lot_size")).alias("notional"))
     out = work_dir(spark, "trade-enrich")
     sinks.to_parquet(stream, f"{out}/data", f"{out}/checkpoint", "trade_instrument_enrich")
-    return spark.read.parquet(f"{out}/data")
+    return _once(spark.read.parquet(f"{out}/data"))
 
 
 def unlisted_outer(spark: SparkSession, root: str) -> DataFrame:
     """Stream-preserving left join to instruments, flagging symbols not listed (case matters)."""
     listed = instruments(spark, root).select("symbol", "sector", F.lit(True).alias("_listed"))
-    stream = _trade_stream(spark, root).join(listed, "symbol", "left").select(
+    stream = _landed_trades(spark, root).join(listed, "symbol", "left").select(
         "msg_partition", "msg_offset", "symbol", "sector",
         F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"))
     out = work_dir(spark, "trade-unlisted")
     sinks.to_parquet(stream, f"{out}/data", f"{out}/checkpoint", "trade_unlisted_outer")
-    return spark.read.parquet(f"{out}/data")
+    return _once(spark.read.parquet(f"{out}/data"))
 
 
 def message_reencode(spark: SparkSession, root: str) -> DataFrame:
     """Valid trades re-published as keyed JSON messages into a checkpointed message sink."""
     value = F.to_json(F.struct("symbol", "side", "amount", "profit",
                                F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("event_time")))
-    stream = _trade_stream(spark, root).select(
+    stream = _landed_trades(spark, root).select(
         F.col("symbol").cast("binary").alias("key"), value.cast("binary").alias("value"),
         F.col("msg_partition").alias("src_partition"), F.col("msg_offset").alias("src_offset"))
     out = work_dir(spark, "trade-messages")
     sinks.to_parquet(stream, f"{out}/data", f"{out}/checkpoint", "trade_message_reencode")
-    return spark.read.parquet(f"{out}/data")
+    return _once(spark.read.parquet(f"{out}/data"), ["src_partition", "src_offset"])
 
 
 def profit_window_complete(spark: SparkSession, root: str) -> DataFrame:
@@ -250,11 +272,11 @@ FROM {view} WHERE side = 'buy' AND amount >= 100
 def sql_large_buys(spark: SparkSession, root: str) -> DataFrame:
     """SQL over a streaming view of decoded trades; the SQL result is what is written."""
     view = "trade_stream_" + work_dir(spark, "v").rsplit("-", 1)[-1]
-    _trade_stream(spark, root).createOrReplaceTempView(view)
+    _landed_trades(spark, root).createOrReplaceTempView(view)
     result = spark.sql(LARGE_BUYS_SQL.format(view=view))
     out = work_dir(spark, "trade-large-buys")
     sinks.to_parquet(result, f"{out}/data", f"{out}/checkpoint", "trade_sql_large_buys")
-    return spark.read.parquet(f"{out}/data")
+    return _once(spark.read.parquet(f"{out}/data"))
 
 
 def window_analytics(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +370,7 @@ def large_alerts(spark: SparkSession, root: str, threshold: int = 500) -> DataFr
     out = work_dir(spark, "trade-alerts")
     # Spark writes the times, in UTC, as Python workers would use their machine's zone.
     alert = F.to_json(F.struct("msg_partition", "msg_offset", "symbol", "side", "amount", "event_time"), {"timeZone": "UTC"})
-    big = _trade_stream(spark, root).filter(F.col("amount") >= threshold).select(alert.alias("alert"))
+    big = _landed_trades(spark, root).filter(F.col("amount") >= threshold).select(alert.alias("alert"))
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/alerts")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(folder)

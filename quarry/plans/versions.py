@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import versioned
+from quarry.operators.relational import latest_per_key
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -91,3 +92,27 @@ VERSIONED_RETENTION_SQL = """
 SELECT 0 AS version, count(*) AS rows FROM staff WHERE dept IN ('it', 'mgmt')
 UNION ALL SELECT 1, count(*) FROM staff WHERE dept = 'ops'
 """
+
+
+TRACKED = ["name", "city", "country", "dept", "salary"]
+
+
+def version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that a load of changes altered in the staff table, old next to new."""
+    staff = read_table(spark, root, "staff").select("staff_id", *TRACKED)
+    latest = latest_per_key(read_table(spark, root, "staff_changes"), ["staff_id"], ["changed_at", "change_id"]).select("staff_id", *TRACKED)
+    path = work_dir(spark, "staff-diff")
+    versioned.create(spark, staff, path)
+    versioned.overwrite(spark, staff.join(latest, "staff_id", "left_anti").unionByName(latest), path)
+    return versioned.diff(spark, path, 0, 1, "staff_id", TRACKED)
+
+
+VERSION_DIFF_SQL = """
+WITH c AS (SELECT * FROM staff_changes QUALIFY row_number() OVER (PARTITION BY staff_id ORDER BY changed_at DESC, change_id DESC) = 1),
+x AS (SELECT c.staff_id, s.staff_id IS NULL AS added, unnest([
+        {'k': 'name', 'o': s.name, 'n': c.name}, {'k': 'city', 'o': s.city, 'n': c.city}, {'k': 'country', 'o': s.country, 'n': c.country},
+        {'k': 'dept', 'o': s.dept, 'n': c.dept}, {'k': 'salary', 'o': CAST(s.salary AS VARCHAR), 'n': CAST(c.salary AS VARCHAR)}]) AS v
+      FROM c LEFT JOIN staff s ON s.staff_id = c.staff_id)
+SELECT staff_id, v.k AS column_name, CASE WHEN added THEN 'added' ELSE 'changed' END AS kind, v.o AS old_value, v.n AS new_value
+FROM x WHERE v.o IS DISTINCT FROM v.n
+"""

@@ -55,10 +55,21 @@ def payload_text(value: str | Column = "msg_value") -> Column:
     return col.cast("string")
 
 
+def json_object(text: Column, schema: str | T.DataType) -> Column:
+    """The text parsed by ``schema`` if it is exactly one JSON object (single or double quotes); else null.
+
+    The text is wrapped in an object that ends with its own checksum, so text after the object, or brackets
+    that would close the wrapping, are noticed.
+    """
+    shape = schema if isinstance(schema, str) else schema.simpleString()
+    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":'), F.crc32(text).cast("string"), F.lit("}")),
+                         f"struct<v: {shape}, end: bigint>")
+    return F.when(parsed["end"] == F.crc32(text), parsed["v"])
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (single or double quotes), with nothing after it."""
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.coalesce((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.lit(False))
+    return json_object(text, "map<string,string>").isNotNull()
 
 
 def parse_payload_time(text: Column) -> Column:
@@ -83,7 +94,7 @@ def decode_trades(records: DataFrame) -> DataFrame:
     and lower-cased is buy or sell, a JSON integer amount and a payload time.
     ``profit`` is the amount, negated for sells.
     """
-    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), TRADE_SCHEMA)})
+    records = records.withColumns({"raw": payload_text(), "_p": json_object(payload_text(), TRADE_SCHEMA)})
     raw, p = F.col("raw"), F.col("_p")
     side = F.lower(F.trim(p["type"]))
     amount = p["amount"]
@@ -117,7 +128,7 @@ def valid_trades(msgs: DataFrame) -> DataFrame:
 
 def decode_hosts(records: DataFrame) -> DataFrame:
     """Typed host-start columns and a ``valid`` flag (digit id and a payload time)."""
-    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), HOST_SCHEMA)})
+    records = records.withColumns({"raw": payload_text(), "_p": json_object(payload_text(), HOST_SCHEMA)})
     raw, p = F.col("raw"), F.col("_p")
     host_id = digit_id(p["id"])
     start_time = parse_payload_time(p["start_time"])
@@ -140,7 +151,7 @@ def valid_hosts(msgs: DataFrame) -> DataFrame:
 
 def decode_logins(records: DataFrame) -> DataFrame:
     """Typed login columns and a ``valid`` flag (digit ids and a payload time)."""
-    records = records.withColumns({"raw": payload_text(), "_p": F.from_json(payload_text(), LOGIN_SCHEMA)})
+    records = records.withColumns({"raw": payload_text(), "_p": json_object(payload_text(), LOGIN_SCHEMA)})
     raw, p = F.col("raw"), F.col("_p")
     staff_id = digit_id(p["id"])
     host_id = digit_id(p["host_id"])

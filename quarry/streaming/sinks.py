@@ -34,6 +34,15 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Let a query that runs at an interval take in all input present, then stop it; re-raise its failure."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def to_parquet(stream: DataFrame, path: str, checkpoint: str, name: str | None = None,
                partition_by: Sequence[str] = (), available_now: bool = True,
                processing_time: str | None = None, wait: bool = True) -> StreamingQuery:

@@ -1,14 +1,12 @@
-"""Custom per-key streaming state: trailing seven-day debit spend per account.
+"""Custom keyed streaming state: trailing seven-day debit spend per account.
 
-Days are UTC dates and arrival times epoch microseconds, both computed in Spark
-so the result does not depend on the session zone. Each account keeps a small
-map of day -> debit total (one entry per day with
-debits, so the state is bounded by the days in the retention span). Debits
-are handled in arrival order; each one reports the total of the buckets of its
-own day and the six days before, as known at that moment. When the arrival
-watermark passes seven days after the account's last debit, its state expires.
-Within a micro-batch an account's rows form one pandas frame, so the batch
-size (``maxFilesPerTrigger``) bounds that frame.
+State is kept per account and day: the total of the debits that count for that day, which are those of the day itself and
+of the six days before. So each debit adds to seven days' totals, and reports the one of its own day as known at that
+moment. Debits of one total are handled in arrival order. Days are UTC dates and arrival times epoch microseconds, both
+computed in Spark, so the result does not depend on the session zone.
+
+Each total has its own timer. It leaves the state once the arrival watermark is ``KEEP_DAYS`` past its day, also while its
+account stays busy. A busy account's days are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -26,45 +24,39 @@ from quarry.session import ship_package
 
 EPOCH = dt.date(1970, 1, 1)
 OUTPUT_SCHEMA = "op_id long, accno string, day date, spend_7d long"
-STATE_SCHEMA = "days array<int>, sums array<long>, last_ms long"
+STATE_SCHEMA = "total long"
 WINDOW_DAYS = 7
+KEEP_DAYS = 7
+DAY_MS = 86_400_000
 
 
-def _spend(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _spend(key: tuple[str, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running total of one account and day over the debits of a micro-batch."""
     if state.hasTimedOut:
         state.remove()
         return
-    if state.exists:
-        days, sums, last_ms = state.get
-        buckets = dict(zip(days, sums))
-    else:
-        buckets, last_ms = {}, 0
-    batch = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_us", "op_id"])
-    out = []
-    for row in batch.itertuples(index=False):
-        day = int(row.day_no)
-        buckets[day] = buckets.get(day, 0) + int(row.amount)
-        spend = sum(v for d, v in buckets.items() if day - (WINDOW_DAYS - 1) <= d <= day)
-        out.append((int(row.op_id), row.accno, EPOCH + dt.timedelta(days=day), spend))
-        last_ms = max(last_ms, int(row.arrival_us) // 1000)
-    state.update((list(buckets.keys()), list(buckets.values()), last_ms))
-    state.setTimeoutTimestamp(last_ms + WINDOW_DAYS * 86_400_000)
-    yield pd.DataFrame(out, columns=["op_id", "accno", "day", "spend_7d"])
+    account, day = key
+    rows = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_us", "op_id"])
+    totals = rows["amount"].cumsum() + (state.get[0] if state.exists else 0)
+    state.update((int(totals.iloc[-1]),))
+    state.setTimeoutTimestamp(max((int(day) + 1 + KEEP_DAYS) * DAY_MS, state.getCurrentWatermarkMs() + 1))
+    own = rows["day_no"] == day
+    yield pd.DataFrame({"op_id": rows["op_id"][own], "accno": account, "day": EPOCH + dt.timedelta(days=int(day)), "spend_7d": totals[own]})
 
 
 def trailing_debit_spend(ops: DataFrame, arrival_delay: str = "1 hour") -> DataFrame:
     """Per-debit trailing spend over a stream of account operations (append mode).
 
-    Re-landed copies are dropped first (state bounded by the arrival watermark,
-    which also drives the expiry of idle accounts).
+    Re-landed copies are dropped first (state bounded by the arrival watermark, which also drives the timers).
+    A debit that arrives more than ``KEEP_DAYS`` after its day may report a total without earlier debits.
     """
     ship_package(ops.sparkSession)
+    day = F.datediff(utc_date("op_ts"), F.lit(EPOCH))
     debits = (ops.withWatermark("recorded_at", arrival_delay)
               .dropDuplicates(["op_id", "recorded_at"])
               .withColumn("op_kind", normalized_kind("operation"))
               .filter((F.col("op_kind") == "debit") & F.col("amount").isNotNull())
-              .select("op_id", "accno", "amount",
-                      F.datediff(utc_date("op_ts"), F.lit(EPOCH)).alias("day_no"),
-                      F.unix_micros("recorded_at").alias("arrival_us"), "recorded_at"))
-    return debits.groupBy("accno").applyInPandasWithState(
+              .select("op_id", "accno", "amount", day.alias("day_no"), F.unix_micros("recorded_at").alias("arrival_us"), "recorded_at",
+                      F.explode(F.sequence(day, day + WINDOW_DAYS - 1)).alias("counts_for")))
+    return debits.groupBy("accno", "counts_for").applyInPandasWithState(
         _spend, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["trade_msgs", "host_msgs", "login_msgs", "instruments", "staff", "staff_dim",
-          "staff_changes", "person_lines", "appliance_readings", "account_ops", "documents"]
+          "staff_changes", "person_lines", "appliance_readings", "account_ops", "counter_ops", "documents"]
 
 
 def duck(root: str):

@@ -1,11 +1,14 @@
 """Records that land out of order still count, and refused or odd text is kept whole."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.cleaning import csv_fields
+from quarry.operators.cleaning import csv_fields, split_json_lines
 from quarry.operators.quarantine import isolate_rejected
 from quarry.operators.reshape import count_grid
-from quarry.sources.messages import is_json_object
+from quarry.plans.persons import PERSON_SCHEMA
+from quarry.plans.trades import strict_trades
+from quarry.sources.messages import decode_trades, is_json_object
 from quarry.sources.tables import read_table
 from quarry.streaming.topics import signed_totals, stream_trades
 
@@ -40,9 +43,43 @@ def test_every_refused_row_is_isolated_with_its_whole_error(spark):
     assert all(r.error.endswith("x" * 400) for r in refused)
 
 
+def test_equal_refused_rows_are_isolated_together(spark):
+    def write(part):
+        if not part.isEmpty():
+            raise ValueError("refused")
+
+    rows = spark.createDataFrame([(1, "a")] * 3 + [(2, "b")] * 2, "id long, name string")
+    refused = isolate_rejected(rows, write, lambda: rows.limit(0), ["id"])
+    assert sorted(r.id for r in refused.collect()) == [1, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("payload,fault", [
+    ("{'id': 'A', 'type': 'buy', 'amount': 1, 'time': 't'}] junk", "not one JSON object"),
+    ("{'id': 7, 'type': 'buy', 'amount': 1, 'time': 't'}", "another type"), ("{'id': 'A', 'type': 'buy', 'amount': 'x'}", "MALFORMED"),
+    ("{'id': 'A', 'type': null, 'amount': 1}", None)])
+def test_strict_read_of_broken_payloads(spark, payload, fault):
+    # Broken payloads, made up for the test.
+    records = spark.createDataFrame([(bytearray(payload, "utf8"),)], "msg_value binary")
+    if fault:
+        with pytest.raises(Exception, match=fault):
+            strict_trades(records).collect()
+    else:
+        assert strict_trades(records).first().id == "A"
+
+
+def test_text_after_an_object_makes_a_record_invalid(spark):
+    # Broken payloads, made up for the test.
+    trade = "{'id': 'A', 'type': 'buy', 'amount': 1, 'time': '04-03-2024-10-00'}"
+    rows = [(0, i, bytearray(text, "utf8"), None) for i, text in enumerate([trade, trade + "] junk", trade + ',"end":1}', trade + trade, "7" + trade])]
+    records = spark.createDataFrame(rows, "msg_partition int, msg_offset long, msg_value binary, msg_ts timestamp")
+    assert [r.msg_offset for r in decode_trades(records).where("valid").collect()] == [0]
+    lines = spark.createDataFrame([(1, '{"id": 1, "name": "n"}'), (2, '{"id": 1, "name": "n"}] junk')], "line_id long, line string")
+    assert [r.line_id for r in split_json_lines(lines, PERSON_SCHEMA, ["id", "name"]).where("good").collect()] == [1]
+
+
 def test_exactly_one_json_object(spark):
     # Broken and odd payloads, made up for the test.
-    texts = ['{"a": 1}', "{'a': 'b'}", '{"a": 1} junk', '{"a": 1},{"b": 2}', "", None, "[]", "word", '{"a": {"b": [1]}}']
+    texts = ['{"a": 1}', "{'a': 'b'}", '{"a": 1} junk', '{"a": 1},{"b": 2}', "", None, "[]", "word", '{"a": {"b": [1]}}', '{"a": 1}] junk', '{},"end":1}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert {r.i for r in df.where(is_json_object(F.col("t"))).collect()} == {0, 1, 8}
 
