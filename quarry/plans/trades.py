@@ -16,7 +16,7 @@ from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, decode_trades, di
                                      valid_trades)
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
-from quarry.streaming.topics import signed_totals, stream_trades
+from quarry.streaming.topics import distinct_stream_records, signed_totals, stream_trades
 
 SEED = 42
 
@@ -171,27 +171,42 @@ def strict_trades(records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------- record-by-record lateness windows
 
-def _profit_aggs():
-    return [F.sum("profit").cast("bigint").alias("profit"), F.count("*").alias("trades")]
+def _profit_aggs(trades=None):
+    """Signed profit and number of trades; ``trades`` sums numbers that are counted already."""
+    return [F.sum("profit").cast("bigint").alias("profit"), (F.count("*") if trades is None else F.sum(trades)).alias("trades")]
+
+
+def _arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trades of the topic stream with their arrival time, once per record."""
+    use_utc(spark)
+    rows = decode_trades(distinct_stream_records(stream_table(spark, root, "trade_msgs").select(*RECORD_KEY, "msg_value", "msg_ts")))
+    return rows.filter("valid").withColumnRenamed("msg_ts", "arrival_time")
+
+
+def _profit_windows(spark: SparkSession, root: str, closed: bool) -> DataFrame:
+    out = work_dir(spark, "trade-profit-windows")
+    lateness.replay_stream(_arrivals(spark, root), f"{out}/table", f"{out}/checkpoint", "5 minutes", aggs=_profit_aggs())
+    return lateness.replayed_windows(spark, f"{out}/table", _profit_aggs("trades"), closed=closed)
 
 
 def profit_window_update(spark: SparkSession, root: str) -> DataFrame:
     """Final signed profit per 5-minute window, trades late by 15 minutes dropped."""
-    return lateness.windowed_replay(trades(spark, root), "5 minutes", aggs=_profit_aggs())
+    return _profit_windows(spark, root, closed=False)
 
 
 def profit_window_append(spark: SparkSession, root: str) -> DataFrame:
     """The 5-minute windows emitted once closed: those ending by the final watermark."""
-    t = trades(spark, root)
-    windows = lateness.windowed_replay(t, "5 minutes", aggs=_profit_aggs())
-    return lateness.closed_by_final_watermark(windows, t)
+    return _profit_windows(spark, root, closed=True)
 
 
 def max_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Largest amount per symbol in 15-minute windows sliding by 5 minutes, late trades dropped."""
-    w = lateness.windowed_replay(trades(spark, root), "15 minutes", "5 minutes", keys=["symbol"],
-                                 aggs=[F.max("amount").alias("max_amount"), F.count("*").alias("trades")])
-    return w.select("symbol", "window_start", "window_end", "max_amount", "trades")
+    out = work_dir(spark, "trade-max-sliding")
+    lateness.replay_stream(_arrivals(spark, root), f"{out}/table", f"{out}/checkpoint", "15 minutes", "5 minutes", ["symbol"],
+                           aggs=[F.max("amount").alias("max_amount"), F.count("*").alias("trades")])
+    merged = [F.max("max_amount").alias("max_amount"), F.sum("trades").alias("trades")]
+    return lateness.replayed_windows(spark, f"{out}/table", merged, ["symbol"]).select(
+        "symbol", "window_start", "window_end", "max_amount", "trades")
 
 
 # --------------------------------------------------------------- streaming jobs

@@ -67,6 +67,16 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_file(spark: SparkSession, target: str, data: bytes) -> None:
+    """Write a new file through the file system that Spark uses for ``target``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -95,12 +105,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, n)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     target = work_dir(spark, "package") + "/quarry.zip"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
-    try:
-        out.write(bytearray(buffer.getvalue()))
-    finally:
-        out.close()
+    write_file(spark, target, buffer.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

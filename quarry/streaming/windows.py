@@ -9,12 +9,14 @@ for windows that already closed are dropped as late.
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
+from quarry.session import write_file
 from quarry.streaming.topics import stream_trades
 
 
@@ -34,19 +36,51 @@ def with_metrics(stream: DataFrame, name: str) -> DataFrame:
     return stream.observe(name, F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("max_event"))
 
 
-def _as_dict(progress) -> dict:
-    if isinstance(progress, dict):
-        return progress
-    return json.loads(progress.json)
+class ProgressLog(StreamingQueryListener):
+    """Stores every progress report of the query called ``name`` as a file under ``folder``.
 
+    A query itself remembers only its latest reports. Add the log with ``spark.streams.addListener`` before the query
+    starts, and ``wait`` for the last report after it has ended.
+    """
 
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Per-batch input rows, rates, state rows and observed metrics of a query (a few rows per batch)."""
-    rows = []
-    for p in map(_as_dict, query.recentProgress):
-        state_rows = sum(op.get("numRowsTotal", 0) for op in (p.get("stateOperators") or []))
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)),
-                     float(p.get("inputRowsPerSecond") or 0.0), float(p.get("processedRowsPerSecond") or 0.0),
-                     int(state_rows), json.dumps(p.get("observedMetrics") or {}, default=str)))
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, input_rate double, "
-                                       "process_rate double, state_rows long, observed string")
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark, self.folder, self.name = spark, folder, name
+        self.run, self.ended = None, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self.run:
+            report = event.progress
+            write_file(self.spark, f"{self.folder}/{self.run}-{report.batchId}-{report.timestamp.replace(':', '')}.json",
+                       json.dumps(json.loads(report.json)).encode())
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
+
+    def wait(self, seconds: float = 60) -> None:
+        """Reports arrive after the query has moved on; return once the last one is stored."""
+        if not self.ended.wait(seconds):
+            raise TimeoutError(f"no end of query {self.name} was reported")
+        self.spark.streams.removeListener(self)
+
+
+REPORT = ("batchId bigint, numInputRows bigint, inputRowsPerSecond double, processedRowsPerSecond double, "
+          "stateOperators array<struct<numRowsTotal: bigint>>, observedMetrics map<string, string>")
+
+
+def progress_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch input rows, rates, state rows and observed metrics that a ``ProgressLog`` stored."""
+    state = F.aggregate(F.coalesce("stateOperators", F.array()), F.lit(0).cast("bigint"), lambda total, op: total + op["numRowsTotal"])
+    parsed = lambda m: F.from_json(m, "map<string, string>")
+    metrics = F.to_json(F.transform_values(F.coalesce("observedMetrics", F.create_map()), lambda _, v: parsed(v)))
+    zero = lambda rate: F.coalesce(rate, F.lit(0.0))
+    return (spark.read.schema(REPORT).json(folder).select(
+        F.col("batchId").alias("batch_id"), F.col("numInputRows").alias("input_rows"), zero("inputRowsPerSecond").alias("input_rate"),
+        zero("processedRowsPerSecond").alias("process_rate"), state.alias("state_rows"), metrics.alias("observed")))

@@ -3,9 +3,9 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import accounts
+from quarry.plans import accounts, trades
 from quarry.sources.tables import read_table
-from quarry.streaming import history
+from quarry.streaming import history, lateness, sinks, windows
 from tests.oracle import assert_same_rows, duck
 
 
@@ -24,3 +24,35 @@ def test_order_of_arrival_and_restarts_change_nothing(spark, tiny, tmp_path, ord
         history.keep(stream(), f"{tmp_path}/table", f"{tmp_path}/checkpoint", "1 second")  # a restart each time
     history.keep(stream(), f"{tmp_path}/table", f"{tmp_path}/checkpoint", "1 second")
     assert_same_rows(history.current(spark, f"{tmp_path}/table"), duck(tiny), accounts.HOLDER_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("slide,keys", [(None, []), ("2 minutes", ["symbol"])])
+def test_windows_of_a_stopped_stream_equal_one_pass(spark, tiny, tmp_path, slide, keys):
+    msgs = read_table(spark, tiny, "trade_msgs")
+    cuts = msgs.select(F.percentile(F.unix_micros("msg_ts"), F.array(F.lit(0.3), F.lit(0.7)))).first()[0]
+    at, table = F.unix_micros("msg_ts"), f"{tmp_path}/table"
+    aggs = [F.count("*").alias("trades"), F.max("amount").alias("most")]
+    for part in (at <= cuts[0], (at > cuts[0]) & (at <= cuts[1]), at > cuts[1]):
+        msgs.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/trade_msgs.parquet")
+        lateness.replay_stream(trades._arrivals(spark, f"{tmp_path}/in"), table, f"{tmp_path}/checkpoint", "6 minutes", slide, keys, 900, aggs)
+    merged = [F.sum("trades").alias("trades"), F.max("most").alias("most")]
+    found = lateness.replayed_windows(spark, table, merged, keys)
+    whole = lateness.windowed_replay(trades.trades(spark, tiny), "6 minutes", slide, keys, 900, aggs)
+    text = lambda df: sorted(map(str, df.select(*whole.columns).collect()))
+    assert len(text(whole)) > 50 and text(found) == text(whole)
+    closed = lateness.replayed_windows(spark, table, merged, keys, closed=True).count()
+    assert 0 < closed < found.count()
+
+
+def test_every_progress_report_is_stored(spark, tmp_path):
+    spark.range(0, 360, numPartitions=120).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    log = windows.ProgressLog(spark, f"{tmp_path}/progress", "long_stream")
+    spark.streams.addListener(log)
+    counted = stream.observe("seen", F.count(F.lit(1)).alias("rows"))
+    sinks.finish(counted.writeStream.format("noop").queryName("long_stream").option("checkpointLocation", f"{tmp_path}/c").trigger(availableNow=True).start())
+    log.wait()
+    found = windows.progress_table(spark, f"{tmp_path}/progress").where("input_rows > 0")
+    files = spark.read.parquet(f"{tmp_path}/in").select(F.input_file_name()).distinct().count()
+    assert found.count() == files > 100 and found.agg(F.sum("input_rows")).first()[0] == 360
+    assert found.first().observed == '{"seen":{"rows":"3"}}'

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarry.plans import trades as TR
 from quarry.session import work_dir
 from quarry.streaming import ingest, sinks
-from quarry.streaming.windows import progress_table, trade_windows, with_metrics
+from quarry.streaming.windows import ProgressLog, progress_table, trade_windows, with_metrics
 from tests.oracle import assert_same_rows, duck
 
 # A far-future trade, made up for the test, that pushes the watermark past every real window.
@@ -36,11 +36,14 @@ def _aggs():
 def test_append_mode_emits_each_closed_window_once(spark, small):
     base = work_dir(spark, "test-append")
     windows = trade_windows(_land(spark, small, base), "5 minutes", aggs=_aggs())
-    q = sinks.to_parquet(with_metrics(windows.withColumn("event_time", F.col("window_end")), "w")
-                         .drop("event_time"), f"{base}/out", f"{base}/ckpt", "test_append")
+    log = ProgressLog(spark, f"{base}/progress", "test_append")
+    spark.streams.addListener(log)
+    sinks.to_parquet(with_metrics(windows.withColumn("event_time", F.col("window_end")), "w")
+                     .drop("event_time"), f"{base}/out", f"{base}/ckpt", "test_append")
     got = spark.read.parquet(f"{base}/out").filter(F.year("window_start") < 2100)
     assert_same_rows(got, duck(small), WINDOW_SQL)
-    progress = progress_table(spark, q).collect()
+    log.wait()
+    progress = progress_table(spark, f"{base}/progress").collect()
     assert progress and sum(r["input_rows"] for r in progress) > 0
     assert any(json.loads(r["observed"]) for r in progress)
 
