@@ -16,7 +16,8 @@ from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, decode_trades, di
                                      valid_trades)
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import lateness, sinks
-from quarry.streaming.topics import distinct_stream_records, signed_totals, stream_trades
+from quarry.streaming.once import pass_once
+from quarry.streaming.topics import REDELIVERY_WINDOW, distinct_stream_records, signed_totals, stream_trades
 
 SEED = 42
 
@@ -32,8 +33,12 @@ def instruments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trade_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Valid trades as a stream for jobs that keep totals, each record once however late its copies land."""
     use_utc(spark)
-    return stream_trades(stream_table(spark, root, "trade_msgs"))
+    out = work_dir(spark, "trade-records")
+    landed = stream_table(spark, root, "trade_msgs").select(*RECORD_KEY, "msg_value", "msg_ts")
+    records = pass_once(landed, out, f"{out}/checkpoint")
+    return decode_trades(records.withWatermark("msg_ts", REDELIVERY_WINDOW)).filter("valid").drop("valid", "raw")
 
 
 def _landed_trades(spark: SparkSession, root: str) -> DataFrame:
