@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import partitions
 from quarry.llm.tokens import mix, slices, words
 from quarry.session import ship_package
 
 CONTEXTS = 1 << 12
 PARENTS = 1 << 6
+ROWS = 1 << 15  # documents are numbered in 16 bits
+BUCKET_TEXTS = 1 << 12  # texts of a table for each bucket of words
 _END = np.uint64(0xE1D0F7E87)
 
 _PACKED = "bucket int, part long, words array<long>, counts array<int>, contexts array<short>, docs array<short>, ids array<long>, learn array<boolean>"
@@ -68,7 +69,7 @@ def _pack(buckets: int, learn_only: bool):
         for batch in batches:
             if learn_only:
                 batch = batch.filter(batch["learn"])
-            for part in slices(batch, "text"):
+            for part in (held.slice(at, ROWS) for held in slices(batch, "text") for at in range(0, held.num_rows, ROWS)):
                 token, context, row = _tokens(part)
                 order = np.argsort(token, kind="stable")
                 token, context, row = token[order], context[order], row[order]
@@ -272,7 +273,8 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str =
     absent = F.lit(-(1 << 63))
     texts = df.select(F.coalesce(F.col(doc_id).cast("long"), absent).alias("doc_id"), F.col(text).alias("text"),
                       F.coalesce(learn, F.lit(False)).alias("learn"))
-    buckets = partitions(df.sparkSession)
+    # The buckets follow from the table alone, so scores are the same on every cluster.
+    buckets = max(8, texts.count() // BUCKET_TEXTS)
 
     def dealt(learn_only: bool) -> DataFrame:
         return texts.mapInArrow(_pack(buckets, learn_only), _PACKED).repartitionById(buckets, F.col("bucket"))

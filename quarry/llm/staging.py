@@ -1,14 +1,5 @@
-"""Storing steps of an operator, and how finely to part them."""
-
-from __future__ import annotations
-
-from pyspark.sql import SparkSession
+"""Storing steps of an operator, as later steps read them more than once."""
 
 from quarry.session import settle
 
-__all__ = ["partitions", "settle"]
-
-
-def partitions(spark: SparkSession) -> int:
-    """The number of partitions that this cluster's settings give a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+__all__ = ["settle"]

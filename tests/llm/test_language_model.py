@@ -40,3 +40,20 @@ def test_odd_tables(spark):
     rows = [(None, None, None), (1, "x", "a"), (1, "x", "a")]
     found = {r.doc_id: r.n_tokens for r in score_texts(spark.createDataFrame(rows, SCHEMA), F.lit(None).cast("boolean")).collect()}
     assert found == {None: 1, 1: 4}
+
+
+def test_scores_depend_on_the_texts_alone(spark):
+    # More short texts than 16 bits can number, in one batch.
+    texts = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a"), F.col("id") % 50, F.col("id") % 7).alias("text"))
+    settings = {"spark.sql.shuffle.partitions": ["3", "11"], "spark.sql.execution.arrow.maxRecordsPerBatch": ["100000", "5000"]}
+    before, found = {name: spark.conf.get(name) for name in settings}, []
+    try:
+        for run in range(2):
+            for name, values in settings.items():
+                spark.conf.set(name, values[run])
+            found.append({r.doc_id: r for r in score_texts(texts.coalesce(1 + run), F.col("doc_id") % 2 == 0).collect()})
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found[0]) == 70_000 and all(r.n_tokens == 4 for r in found[0].values())
+    assert all(math.isclose(r.score, found[1][i].score, rel_tol=1e-9) for i, r in found[0].items())
