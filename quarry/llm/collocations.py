@@ -27,7 +27,9 @@ _ROLE[[9, 32]] = 1
 _ROLE[[*b".,;:!?", *range(10, 14)]] = 2
 
 TURN = 13  # bits by which a phrase's key is turned for each further word
-PARTS = 16  # a stripe travels in as many parts, so that a common beginning is merged by many tasks
+BUNDLES = 1 << 12  # stripes travel in as many bundles, each merged by one task
+COMMON = 10_000  # a beginning with more than this part of all words is common; there can't be more than that many
+PARTS = 64  # a common beginning's stripe is parted over as many bundles
 ROWS = 750_000  # counts that a task gathers before it passes them on
 SIEVE_BITS = 1 << 26  # size of the sieve of frequent phrases that tasks receive (8 MB at any input size)
 
@@ -95,11 +97,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.table({"key": key[first].view(np.int64), "count": number, "lang": part["lang"].take(pa.array(row[first])), "phrase": _spell(found, first)})
 
     for table in _gathered(batches, count, ["key"]):
-        yield from table.combine_chunks().to_batches()
+        yield from table.select(["lang", "phrase", "count"]).combine_chunks().to_batches()
 
 
-def _count_next(size: int, sieve: np.ndarray):
-    """Stripes of phrases of ``size`` words that the sieve lets pass at both ends."""
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted words with their keys."""
+    for batch in batches:
+        _, _, key = _keyed_words(pa.record_batch([batch["phrase"], batch["lang"]], names=["text", "lang"]))
+        yield batch.append_column("key", pa.array(key.view(np.int64)))
+
+
+def _count_next(size: int, sieve: np.ndarray, common: np.ndarray):
+    """Bundles of stripes of the phrases of ``size`` words that the sieve lets pass at both ends.
+
+    A bundle holds its stripes side by side, each beginning repeated for the words that follow it.
+    """
 
     def frequent(key: np.ndarray) -> np.ndarray:
         place = key & np.uint64(SIEVE_BITS - 1)
@@ -115,15 +127,14 @@ def _count_next(size: int, sieve: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gathered(batches, count, ["prefix", "next"]):
             prefix, after, number = (table[name].to_numpy() for name in ("prefix", "next", "count"))
-            place = after % PARTS
-            order = np.lexsort((place, prefix))
-            prefix, after, number, place = prefix[order], after[order], number[order], place[order]
-            fresh = np.ones(len(prefix), bool)
-            fresh[1:] = (prefix[1:] != prefix[:-1]) | (place[1:] != place[:-1])
-            starts = np.flatnonzero(fresh)
-            bounds = pa.array(np.append(starts, len(prefix)), pa.int32())
-            yield pa.record_batch([prefix[starts], pa.array(place[starts], pa.int32()), pa.ListArray.from_arrays(bounds, pa.array(after)),
-                                   pa.ListArray.from_arrays(bounds, pa.array(number))], names=["prefix", "part", "next", "count"])
+            part = np.where(np.isin(prefix, common), after % PARTS, 0)
+            bundle = (mix(prefix.view(np.uint64) + part.astype(np.uint64)) % np.uint64(BUNDLES)).astype(np.int32)
+            order = np.lexsort((prefix, bundle))
+            cuts = np.searchsorted(bundle[order], np.arange(BUNDLES + 1))
+            held = np.flatnonzero(np.diff(cuts))
+            bounds = pa.array(np.append(cuts[held], len(order)), pa.int32())
+            stripes = [pa.ListArray.from_arrays(bounds, pa.array(values[order])) for values in (prefix, after, number.astype(np.int32))]
+            yield pa.record_batch([pa.array(held, pa.int32()), *stripes], names=["bundle", "prefix", "next", "count"])
 
     return run
 
@@ -145,18 +156,20 @@ def frequent_phrases(df: DataFrame, text: str = "text", lang: str = "lang", leas
     """
     ship_package(df.sparkSession)
     texts = df.select(F.col(text).alias("text"), F.coalesce(lang, F.lit("und")).alias("lang")).where("text is not null")
-    words = texts.mapInArrow(_count_words, "key long, count long, lang string, phrase string").groupBy("key", "lang", "phrase").agg(F.sum("count").alias("count"))
+    words = texts.mapInArrow(_count_words, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     # A language's rare words matter only as their sum.
-    rare = F.col("count") < least
-    kept = settle(words.groupBy("lang", F.when(~rare, F.col("key")).alias("key"), F.when(~rare, F.col("phrase")).alias("phrase")).agg(F.sum("count").alias("count")))
+    known = F.when(F.col("count") >= least, F.col("phrase")).alias("phrase")
+    kept = settle(words.groupBy("lang", known).agg(F.sum("count").alias("count")))
     totals = kept.groupBy("lang").agg(F.sum("count").alias("n"))
-    levels = [kept.where("key is not null")]
+    every = totals.agg(F.sum("n")).first()[0] or 0
+    levels = [settle(kept.where("phrase is not null").mapInArrow(_with_keys, "lang string, phrase string, count long, key long"))]
     single = levels[0].select(F.col("key").alias("next"), F.col("phrase").alias("word"))
     for size in range(1, longest):
         before = levels[-1].select(F.col("key").alias("prefix"), "lang", "phrase")
-        merged = (texts.mapInArrow(_count_next(size, _sieve(levels[-1])), "prefix long, part int, next array<long>, count array<long>")
-                  .repartition("prefix", "part").select("prefix", "part", F.inline(F.arrays_zip("next", "count")))
-                  .groupBy("prefix", "part", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
+        common = levels[-1].where(F.col("count") > every / COMMON).select("key").toArrow()["key"].to_numpy()
+        merged = (texts.mapInArrow(_count_next(size, _sieve(levels[-1]), common), "bundle int, prefix array<long>, next array<long>, count array<int>")
+                  .repartition("bundle").select("bundle", F.inline(F.arrays_zip("prefix", "next", "count")))
+                  .groupBy("bundle", "prefix", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
         turned = F.shiftleft("prefix", TURN).bitwiseOR(F.shiftrightunsigned("prefix", 64 - TURN)).bitwiseXOR(F.col("next"))
         levels.append(settle(merged.join(before, "prefix").join(single, "next").select(
             "lang", turned.alias("key"), F.concat_ws(" ", "phrase", "word").alias("phrase"), "count")))
