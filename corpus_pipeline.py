@@ -34,9 +34,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.min("component_id").alias("first"))
     decided = settle(groups.where("rows > 1 or doc_id <> first"))
-    again = (docs.join(decided.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
+    kept = docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = decided.where("doc_id = first").select("doc_id")
+    if repeated.isEmpty():  # a join would move all texts to find nothing
+        return kept
+    again = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
              .agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))
-    return docs.join(decided.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(again)
+    return kept.unionByName(again)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
