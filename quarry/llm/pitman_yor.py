@@ -3,12 +3,15 @@
 The model is a tree of restaurants. A leaf belongs to a context made from the word before: its ending and
 some bits of its hash. Contexts with the same ending share a parent, and all parents share the root, whose
 base is uniform. Customers are word tokens; every table that they open sends one customer to the parent.
+The number of contexts grows with the square root of the number of texts.
 
-Gibbs sweeps draw the seating anew: the customers of one word leave a restaurant and sit down again by
-the restaurant's rule, given all others. Words are dealt to buckets by hash, so a task holds all
-restaurants' tables of its words. The number of contexts is fixed, so what couples the buckets (customers
-and tables per restaurant) is a small array. Tables are drawn from a bucket's own estimate of those sums;
-predictions use the exact sums over all buckets, averaged over the last sweeps.
+Learning sums tokens to counts of (word, context) and stores them, one row per bucket of words. A Gibbs sweep
+seats the customers of every word anew, given the tables of the sweep before: those of the word itself from
+its bucket, and those of each restaurant summed over all buckets. The draws follow from the counts, so a bucket
+repeats its sweeps instead of storing them. Predictions are averaged over the last sweeps.
+
+Scoring sends each bucket its tokens behind its counts, so a task holds one bucket's counts and reads the
+tokens one slice of texts at a time. Buckets with frequent words are copied, and their tokens dealt to the copies.
 """
 
 from __future__ import annotations
@@ -21,16 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.staging import settle
 from quarry.llm.tokens import mix, slices, words
 from quarry.session import ship_package
 
-CONTEXTS = 1 << 12
-PARENTS = 1 << 6
-ROWS = 1 << 15  # documents are numbered in 16 bits
-BUCKET_TEXTS = 1 << 12  # texts of a table for each bucket of words
 _END = np.uint64(0xE1D0F7E87)
-
-_PACKED = "bucket int, part long, words array<long>, counts array<int>, contexts array<short>, docs array<short>, ids array<long>, learn array<boolean>"
+_CHILDREN = 1 << 6  # contexts that share a parent
 
 
 @dataclass(frozen=True)
@@ -39,62 +38,137 @@ class Settings:
 
     discounts: tuple[float, float, float] = (0.8, 0.7, 0.6)
     strengths: tuple[float, float, float] = (50.0, 20.0, 5.0)
-    burn_in: int = 3
-    samples: int = 3
+    burn_in: int = 2
+    samples: int = 2
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """Numbers of contexts and of buckets of words; they follow from the number of texts alone."""
+
+    contexts: int
+    buckets: int
+
+    @classmethod
+    def of(cls, texts: int) -> _Shape:
+        return cls(1 << max(12, int(np.ceil(np.log2(16 * max(texts, 1) ** 0.5)))), max(8, int(texts ** (2 / 3) / 64)))
+
+    @property
+    def parents(self) -> int:
+        return self.contexts // _CHILDREN
+
+
+def _planes(values: np.ndarray, kind: type) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on; equal high bytes compress to nothing."""
+    held = np.ascontiguousarray(values, dtype=kind)
+    return held.view(np.uint8).reshape(len(held), held.itemsize).T.tobytes()
+
 
+def _numbers(batch: pa.RecordBatch, name: str, at: int, kind: type) -> np.ndarray:
+    data = np.frombuffer(batch[name][at].as_buffer(), np.uint8)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(data.reshape(width, len(data) // width).T).view(kind).reshape(-1)
 
-def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, context and row of every token; each text ends with one end token."""
+
+@dataclass
+class _Entries:
+    """Entries sorted by word: each word's hash and number of entries, and each entry's context and value.
+
+    The value is a count while learning, and the row of the text while scoring.
+    """
+
+    words: np.ndarray
+    sizes: np.ndarray
+    contexts: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, at: int) -> _Entries:
+        return cls(np.cumsum(_numbers(batch, "words", at, np.uint64), dtype=np.uint64), _numbers(batch, "sizes", at, np.uint32),
+                   _numbers(batch, "contexts", at, np.uint32).astype(np.int64), _numbers(batch, "values", at, np.uint64).astype(np.int64))
+
+    def packed(self) -> dict[str, bytes]:
+        return {"words": _planes(np.diff(self.words, prepend=np.uint64(0)), np.uint64), "sizes": _planes(self.sizes, np.uint32),
+                "contexts": _planes(self.contexts, np.uint32), "values": _planes(self.values, np.uint64)}
+
+    def dealt(self, buckets: int) -> Iterator[tuple[int, _Entries]]:
+        """The entries of every bucket that has some."""
+        bucket = ((self.words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+        place = np.concatenate([[0], np.cumsum(self.sizes, dtype=np.int64)])
+        for begin, end in zip(first, [*first[1:], len(bucket)]):
+            at = slice(place[begin], place[end])
+            yield int(bucket[begin]), _Entries(self.words[begin:end], self.sizes[begin:end], self.contexts[at], self.values[at])
+
+
+def _summed(parts: list[_Entries], contexts: int) -> _Entries:
+    """One entry per word and context, with the sum of the values."""
+    kinds = np.unique(np.concatenate([part.words for part in parts]))
+    code = np.concatenate([np.repeat(np.searchsorted(kinds, part.words), part.sizes) * contexts + part.contexts for part in parts])
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    word, context = np.divmod(code[first], contexts)
+    values = np.add.reduceat(np.concatenate([part.values for part in parts])[order], first)
+    return _Entries(kinds, np.bincount(word, minlength=len(kinds)), context, values)
+
+
+def _tokens(part: pa.RecordBatch, contexts: int) -> tuple[_Entries, np.ndarray]:
+    """Every token with its context and row, and the number of tokens of each text, its end included."""
     found = words(part["text"], lower=True)
-    hashes, count = found.hashes(), found.counts
-    ends = found.first[1:] + np.arange(len(count))
+    hashes, count = found.hashes(), found.counts + 1
     inner = np.ones(len(hashes) + len(count), bool)
-    inner[ends] = False
+    inner[np.cumsum(count) - 1] = False
     token = np.full(len(inner), _END, np.uint64)
     token[inner] = hashes
-    last = np.zeros(len(inner), np.uint64)
-    last[inner] = mix(found.data[found.ends - 1].astype(np.uint64) * np.uint64(256)
-                      + found.data[np.maximum(found.ends - 2, found.starts)]) % np.uint64(PARENTS)
-    own = last * np.uint64(CONTEXTS // PARENTS) + (token >> np.uint64(7)) % np.uint64(CONTEXTS // PARENTS)
-    context = np.zeros(len(inner), np.int16)
-    context[1:] = own[:-1]
-    context[np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)] = 0
-    return token, context, np.repeat(np.arange(len(count)), count + 1)
+    ending = np.zeros(len(inner), np.uint64)
+    ending[inner] = mix(found.data[found.ends - 1].astype(np.uint64) * np.uint64(256)
+                        + found.data[np.maximum(found.ends - 2, found.starts)]) % np.uint64(contexts // _CHILDREN)
+    own = ending * np.uint64(_CHILDREN) + (token >> np.uint64(7)) % np.uint64(_CHILDREN)
+    before = np.roll(own, 1)  # the first word of a text follows an end
+    order = np.argsort(token, kind="stable")
+    token = token[order]
+    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+    row = np.repeat(np.arange(len(count)), count)
+    return _Entries(token[first], np.diff(first, append=len(token)), before[order].astype(np.int64), row[order]), count
+
+
+_COUNTS = "bucket int, words binary, sizes binary, contexts binary, values binary"
+_COUNTS_ARROW = pa.schema([("bucket", pa.int32()), *[(name, pa.binary()) for name in ("words", "sizes", "contexts", "values")]])
 
 
-def _pack(buckets: int, learn_only: bool):
-    """One row per slice of documents and bucket of words, with the tokens sorted by word."""
+def _count(shape: _Shape):
+    """Counts of a slice of texts, one row per bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if learn_only:
-                batch = batch.filter(batch["learn"])
-            for part in (held.slice(at, ROWS) for held in slices(batch, "text") for at in range(0, held.num_rows, ROWS)):
-                token, context, row = _tokens(part)
-                order = np.argsort(token, kind="stable")
-                token, context, row = token[order], context[order], row[order]
-                bucket = ((token >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                ids, learn = part["doc_id"].to_numpy(), part["learn"].to_numpy(zero_copy_only=False)
-                name = int(mix(ids.view(np.uint64)).sum().view(np.int64))
-                out = []
-                for b in np.flatnonzero(np.diff(cuts)):
-                    at = slice(cuts[b], cuts[b + 1])
-                    kinds, counts = np.unique(token[at], return_counts=True)
-                    docs, place = np.unique(row[at], return_inverse=True)
-                    known = {"docs": place.astype(np.int16), "ids": ids[docs], "learn": learn[docs]}
-                    if learn_only:
-                        known = {"docs": [], "ids": [], "learn": []}
-                    out.append({"bucket": int(b), "part": name, "words": kinds.view(np.int64), "counts": counts.astype(np.int32),
-                                "contexts": context[at], **known})
-                yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
+            for part in slices(batch, "text"):
+                found, _ = _tokens(part, shape.contexts)
+                found.values = np.ones(len(found.values), np.int64)
+                rows = [{"bucket": b, **own.packed()} for b, own in _summed([found], shape.contexts).dealt(shape.buckets)]
+                yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS_ARROW)
 
     return run
 
 
-_ARROW = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())),
-                    ("contexts", pa.list_(pa.int16())), ("docs", pa.list_(pa.int16())), ("ids", pa.list_(pa.int64())),
-                    ("learn", pa.list_(pa.bool_()))])
+def _merge(shape: _Shape):
+    """Counts of a bucket over all slices, summed whenever as many new entries have come as are held."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, bucket = [], 0, None
+        for batch in batches:
+            for at in range(batch.num_rows):
+                bucket = batch["bucket"][at].as_py()
+                held.append(_Entries.read(batch, at))
+                waiting += len(held[-1].values)
+                if waiting > max(1 << 21, len(held[0].values)):
+                    held, waiting = [_summed(held, shape.contexts)], 0
+        if held:
+            total = _summed(held, shape.contexts)
+            row = {"bucket": bucket, **total.packed(), "tokens": int(total.values.sum())}
+            yield pa.RecordBatch.from_pylist([row], schema=_COUNTS_ARROW.append(pa.field("tokens", pa.int64())))
+
+    return run
 
 
 def _seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -115,132 +189,190 @@ def _seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.ra
     return tables
 
 
+@dataclass
+class _Sums:
+    """Tables of every context and every parent and of the root, over all words."""
+
+    contexts: np.ndarray
+    parents: np.ndarray
+    root: int
+
+    @classmethod
+    def split(cls, total: np.ndarray, shape: _Shape) -> _Sums:
+        return cls(total[: shape.contexts], total[shape.contexts : -1], int(total[-1]))
+
+
 class _Bucket:
     """Counts of one bucket's words by context, and their seatings."""
 
-    def __init__(self, code: np.ndarray, count: np.ndarray, kinds: int):
-        """``code`` is the word's number times the contexts plus the context, in order."""
-        self.kinds, self.count = kinds, count
-        self.word, self.context = np.divmod(code, CONTEXTS)
-        self.parent_code, self.up = np.unique(
-            self.word * PARENTS + self.context // (CONTEXTS // PARENTS), return_inverse=True)
-        self.parent_word, self.parent = np.divmod(self.parent_code, PARENTS)
-
-    def sweeps(self, settings: Settings, buckets: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables of leaves, parents and root after each sweep; equal counts give equal draws."""
+    def __init__(self, counts: _Entries, shape: _Shape, settings: Settings):
+        self.shape, self.settings, self.words, self.count, self.context = shape, settings, counts.words, counts.values, counts.contexts
+        word = np.repeat(np.arange(len(counts.words)), counts.sizes)
+        self.often = np.bincount(word, self.count, len(self.words)).astype(np.int64)
+        self.code = word * shape.contexts + self.context
+        parent = self.code // _CHILDREN
+        fresh = np.diff(parent, prepend=-1) != 0
+        self.parent_code, self.up = parent[fresh], np.cumsum(fresh) - 1
+        self.parent_word, self.parent = np.divmod(self.parent_code, shape.parents)
+
+    def start(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One table for every dish of every restaurant."""
+        return np.ones(len(self.code), np.int64), np.ones(len(self.parent_code), np.int64), np.ones(len(self.words), np.int64)
+
+    def seatings(self, past: list[_Sums], vocabulary: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tables of leaves, parents and root at the start and after a sweep for each of the ``past`` sums."""
         rng = np.random.default_rng(seed)
-        (d2, d1, d0), (s2, s1, s0) = settings.discounts, settings.strengths
-        leaf = np.minimum(self.count, 1)
-        middle, top = np.ones(len(self.parent_code), np.int64), None
-        base = 1 / (self.kinds * buckets + 1)
-        for _ in range(settings.burn_in + settings.samples):
+        (d2, d1, d0), (s2, s1, s0) = self.settings.discounts, self.settings.strengths
+        seating = self.start()
+        yield seating
+        for sums in past:
+            _, stay, at_root = self.levels(seating, sums, vocabulary)
+            guests = sums.contexts.reshape(-1, _CHILDREN).sum(1)
+            at_parent = (stay[:-1] + (s1 + d1 * sums.parents[self.parent]) * at_root[self.parent_word]) / (s1 + guests[self.parent])
+            leaf = _seat(self.count, (s2 + d2 * sums.contexts[self.context]) * at_parent[self.up], d2, rng)
             below = np.bincount(self.up, leaf, len(self.parent_code)).astype(np.int64)
-            middle = np.minimum(middle, below)
-            root = np.bincount(self.parent_word, middle, self.kinds).astype(np.int64)
-            top = np.minimum(root, 1) if top is None else np.minimum(top, root)
-            at_root = (root - d0 * top + (s0 + d0 * top.sum() * buckets) * base) / (s0 + root.sum() * buckets)
-            tables = np.bincount(self.parent, middle, PARENTS) * buckets
-            guests = np.bincount(self.parent, below, PARENTS) * buckets
-            at_parent = (below - d1 * middle + (s1 + d1 * tables[self.parent]) * at_root[self.parent_word]) / (
-                s1 + guests[self.parent])
-            tables_leaf = np.bincount(self.context, leaf, CONTEXTS) * buckets
-            leaf = _seat(self.count, (s2 + d2 * tables_leaf[self.context]) * at_parent[self.up], d2, rng)
-            below = np.bincount(self.up, leaf, len(self.parent_code)).astype(np.int64)
-            middle = _seat(below, (s1 + d1 * tables[self.parent]) * at_root[self.parent_word], d1, rng)
-            root = np.bincount(self.parent_word, middle, self.kinds).astype(np.int64)
-            top = _seat(root, np.full(self.kinds, (s0 + d0 * top.sum() * buckets) * base), d0, rng)
-            yield leaf, middle, top
+            middle = _seat(below, (s1 + d1 * sums.parents[self.parent]) * at_root[self.parent_word], d1, rng)
+            root = np.bincount(self.parent_word, middle, len(self.words)).astype(np.int64)
+            top = _seat(root, np.full(len(root), (s0 + d0 * sums.root) / (vocabulary + 1)), d0, rng)
+            seating = leaf, middle, top
+            yield seating
+
+    def levels(self, seating: tuple, sums: _Sums, vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Discounted customers of leaves and parents, and the root's probabilities; the last item of each is for what is new."""
+        (leaf, middle, top), (d2, d1, d0), (_, _, s0) = seating, self.settings.discounts, self.settings.strengths
+        below = np.bincount(self.up, leaf, len(self.parent_code))
+        root = np.bincount(self.parent_word, middle, len(self.words)) - d0 * top
+        at_root = (np.append(root, 0) + (s0 + d0 * sums.root) / (vocabulary + 1)) / (s0 + sums.parents.sum())
+        return np.append(self.count - d2 * leaf, 0), np.append(below - d1 * middle, 0), at_root
+
+    def tables(self, seating: tuple) -> np.ndarray:
+        """The bucket's part of the sums."""
+        leaf, middle, top = seating
+        return np.concatenate([np.bincount(self.context, leaf, self.shape.contexts), np.bincount(self.parent, middle, self.shape.parents),
+                               [top.sum()]]).astype(np.int64)
 
 
-def _gathered(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, list]:
-    """Distinct words of a bucket's rows, and per row its columns with words as numbers of that list."""
-    rows = [{name: batch[name][i].values.to_numpy(zero_copy_only=False) for name in _ARROW.names[2:]}
-            | {"part": batch["part"][i].as_py()} for batch in batches for i in range(batch.num_rows)]
-    kinds = np.unique(np.concatenate([row["words"] for row in rows]))
-    for row in rows:
-        row["code"] = np.repeat(np.searchsorted(kinds, row["words"]), row["counts"]) * CONTEXTS + row["contexts"]
-    return kinds, rows
+def _find(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Place of each asked value among the sorted ``known`` ones, or their number if it is missing."""
+    if not len(known):
+        return np.zeros(len(asked), np.int64)
+    place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return np.where(known[place] == asked, place, len(known))
 
 
-def _summed(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(codes), return_counts=True)
+@dataclass
+class _Totals:
+    """What the buckets must know of each other: customers by context, tokens, words, and sums before each sweep."""
 
+    customers: np.ndarray
+    tokens: int
+    vocabulary: int
+    past: list[_Sums]
 
-def _restaurants(settings: Settings, buckets: int):
-    """Sums of one bucket: customers per context, tokens, words, and tables per restaurant and sample."""
+
+def _add(shape: _Shape, settings: Settings, totals: _Totals | None):
+    """Sums over a task's buckets: customers, tokens, words and first tables, or the tables after the next sweep."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            kinds, rows = _gathered(held)
-            code, count = _summed([row["code"] for row in rows])
-            bucket = _Bucket(code, count, len(kinds))
-            sums = [np.bincount(bucket.context, count, CONTEXTS), [count.sum(), len(kinds)]]
-            for leaf, middle, top in list(bucket.sweeps(settings, buckets, int(held[0]["bucket"][0].as_py())))[-settings.samples:]:
-                sums += [np.bincount(bucket.context, leaf, CONTEXTS), np.bincount(bucket.parent, middle, PARENTS), [top.sum()]]
-            total = np.concatenate(sums).astype(np.int64)
-            yield pa.record_batch([np.arange(len(total)), total], names=["place", "total"])
+        total = 0
+        for batch in batches:
+            for at in range(batch.num_rows):
+                bucket = _Bucket(_Entries.read(batch, at), shape, settings)
+                if totals is None:
+                    own = np.concatenate([np.bincount(bucket.context, bucket.count, shape.contexts),
+                                          [bucket.count.sum(), len(bucket.words)], bucket.tables(bucket.start())]).astype(np.int64)
+                else:
+                    *_, last = bucket.seatings(totals.past, totals.vocabulary, batch["bucket"][at].as_py())
+                    own = bucket.tables(last)
+                total = total + own
+        if np.ndim(total):
+            place = np.flatnonzero(total)
+            yield pa.record_batch([place, total[place]], names=["place", "total"])
 
     return run
 
 
-def _scores(settings: Settings, buckets: int, totals: np.ndarray):
-    """Sums of log probabilities of one bucket's tokens, as lists over the documents of each slice."""
-    customers, (tokens, vocabulary) = totals[:CONTEXTS], totals[CONTEXTS : CONTEXTS + 2]
-    samples = totals[CONTEXTS + 2 :].reshape(settings.samples, CONTEXTS + PARENTS + 1)
-    (d2, d1, d0), (s2, s1, s0) = settings.discounts, settings.strengths
-
-    def predict(bucket: _Bucket, seed: int, known: np.ndarray, code: np.ndarray, kinds: int) -> np.ndarray:
-        """Probability of each word after each context in ``code``, averaged over the samples."""
-        word, context = np.divmod(code, CONTEXTS)
-        parent = context // (CONTEXTS // PARENTS)
-        total = np.zeros(len(code))
-        at = np.searchsorted(code, known)
-        above = np.searchsorted(bucket.parent_code, word * PARENTS + parent)
-        above[above == len(bucket.parent_code)] = 0
-        met = (bucket.parent_code[above] == word * PARENTS + parent) if len(bucket.parent_code) else np.zeros(len(code), bool)
-        chosen = list(bucket.sweeps(settings, buckets, seed))[-settings.samples:] if len(known) else [None] * settings.samples
-        for seating, sums in zip(chosen, samples):
-            tables, parents, top_all = sums[:CONTEXTS], sums[CONTEXTS:-1], sums[-1]
-            guests = np.bincount(np.arange(CONTEXTS) // (CONTEXTS // PARENTS), tables, PARENTS)
-            root, stay, leave = np.zeros(kinds), np.zeros(len(code)), np.zeros(len(code))
-            if seating is not None:
-                leaf, middle, top = seating
-                root = np.bincount(bucket.parent_word, middle, kinds) - d0 * np.pad(top, (0, kinds - len(top)))
-                below = np.bincount(bucket.up, leaf, len(bucket.parent_code))
-                stay[met] = (below - d1 * middle)[above[met]]
-                leave[at] = bucket.count - d2 * leaf
-            at_root = (root + (s0 + d0 * top_all) / (vocabulary + 1)) / (s0 + parents.sum())
-            at_parent = (stay + (s1 + d1 * parents[parent]) * at_root[word]) / (s1 + guests[parent])
-            total += (leave + (s2 + d2 * tables[context]) * at_parent) / (s2 + customers[context])
-        return total / settings.samples
+class _Predictor:
+    """Probabilities of one bucket's words after any context, averaged over the last sweeps."""
+
+    def __init__(self, bucket: _Bucket, totals: _Totals, seed: int):
+        self.bucket, self.totals = bucket, totals
+        (_, d1, _), (s2, s1, _) = bucket.settings.discounts, bucket.settings.strengths
+        d2, keep = bucket.settings.discounts[0], bucket.settings.samples
+        seatings = list(bucket.seatings(totals.past[:-1], totals.vocabulary, seed))[-keep:]
+        self.samples = []
+        for seating, sums in zip(seatings, totals.past[-keep:]):
+            leave, stay, at_root = bucket.levels(seating, sums, totals.vocabulary)
+            guests = s1 + sums.contexts.reshape(-1, _CHILDREN).sum(1)
+            self.samples.append((leave, stay, at_root, (s2 + d2 * sums.contexts) / (s2 + totals.customers), 1 / guests,
+                                 (s1 + d1 * sums.parents) / guests))
+        self.seats = s2 + totals.customers
+        often = np.append(bucket.often, 0)
+        self.known = often > 0
+        self.plain = np.log10((often + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1)))
+
+    def scores(self, asked: _Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each token's word is known, and its log probability by frequency and by the model."""
+        bucket, shape = self.bucket, self.bucket.shape
+        word = np.repeat(_find(bucket.words, asked.words), asked.sizes)
+        code = word * shape.contexts + asked.contexts
+        leaf, above, parent = _find(bucket.code, code), _find(bucket.parent_code, code // _CHILDREN), asked.contexts // _CHILDREN
+        chance = sum(leave[leaf] / self.seats[asked.contexts]
+                     + back[asked.contexts] * (stay[above] * part[parent] + up[parent] * at_root[word])
+                     for leave, stay, at_root, back, part, up in self.samples)
+        return self.known[word], self.plain[word], np.log10(chance / len(self.samples))
+
+
+_DEALT = _COUNTS + ", copy int, part long, size int, ids binary, lengths binary"
+_DEALT_ARROW = pa.schema([*_COUNTS_ARROW, ("copy", pa.int32()), ("part", pa.int64()), ("size", pa.int32()),
+                          ("ids", pa.binary()), ("lengths", pa.binary())])
+
+
+def _deal(shape: _Shape, copies: dict[int, int]):
+    """Tokens of a slice of texts, one row per bucket; the first row also has the texts' ids and lengths."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        seed = int(held[0]["bucket"][0].as_py())
-        kinds, rows = _gathered(held)
-        learned = [row["code"][row["learn"][row["docs"]]] for row in rows]
-        code, count = _summed(learned)
-        # Words that were learned come first, so that their seating is drawn as it was when summed.
-        seen = np.unique(code // CONTEXTS)
-        place = np.full(len(kinds), -1)
-        place[seen] = np.arange(len(seen))
-        place[place < 0] = np.arange(len(seen), len(kinds))
-        renumber = lambda codes: place[codes // CONTEXTS] * CONTEXTS + codes % CONTEXTS
-        known = renumber(code)
-        bucket = _Bucket(known, count, len(seen))
-        every = np.unique(np.concatenate([np.unique(renumber(row["code"])) for row in rows]))
-        chance = np.log10(predict(bucket, seed, known, every, len(kinds)))
-        often = np.bincount(known // CONTEXTS, count, len(kinds))
-        plain = np.log10((often + 0.5) / (tokens + 0.5 * (vocabulary + 1)))
-        for row in rows:
-            codes, docs = renumber(row["code"]), row["docs"]
-            word, size = codes // CONTEXTS, len(row["ids"])
-            sums = [row["ids"], np.bincount(docs, minlength=size), np.bincount(docs, often[word] > 0, size).astype(np.int64),
-                    np.bincount(docs, plain[word], size), np.bincount(docs, chance[np.searchsorted(every, codes)], size)]
-            yield pa.record_batch([pa.array([row["part"]]), *[pa.array([x]) for x in sums]], names=["part", *_SUMS])
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found, lengths = _tokens(part, shape.contexts)
+                ids = part["doc_id"].to_numpy()
+                # Slices with the same ids in the same order share a name, and their sums are added.
+                name = int(mix(ids.view(np.uint64) + mix(np.arange(len(ids), dtype=np.uint64))).sum().view(np.int64))
+                rows = [{"bucket": b, **own.packed(), "copy": name % copies.get(b, 1), "part": name, "size": len(ids)}
+                        for b, own in found.dealt(shape.buckets)]
+                rows[0] |= {"ids": _planes(ids, np.int64), "lengths": _planes(lengths, np.int64)}
+                yield pa.RecordBatch.from_pylist(rows, schema=_DEALT_ARROW)
+
+    return run
+
+
+_PARTS = "part long, size int, ids binary, lengths binary, docs binary, known binary, base binary, score binary"
+_PARTS_ARROW = pa.schema([("part", pa.int64()), ("size", pa.int32()),
+                          *[(name, pa.binary()) for name in ("ids", "lengths", "docs", "known", "base", "score")]])
+
+
+def _score(shape: _Shape, settings: Settings, totals: _Totals):
+    """Sums of one slice's and bucket's log probabilities by text; a bucket's counts come before its tokens."""
+    nothing = _Entries(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, predictor = None, None
+        for batch in batches:
+            rows = []
+            for at in range(batch.num_rows):
+                bucket, counts = batch["bucket"][at].as_py(), not batch["part"][at].is_valid
+                if counts or bucket != held:
+                    known = _Entries.read(batch, at) if counts else nothing
+                    held, predictor = bucket, _Predictor(_Bucket(known, shape, settings), totals, bucket)
+                if counts:
+                    continue
+                asked = _Entries.read(batch, at)
+                known, base, score = predictor.scores(asked)
+                docs, place = np.unique(asked.values, return_inverse=True)
+                rows.append({name: batch[name][at].as_py() for name in ("part", "size", "ids", "lengths")} | {
+                    "docs": _planes(docs, np.uint32), "known": _planes(np.bincount(place, known), np.uint32),
+                    "base": _planes(np.bincount(place, base), np.float64), "score": _planes(np.bincount(place, score), np.float64)})
+            yield pa.RecordBatch.from_pylist(rows, schema=_PARTS_ARROW)
 
     return run
 
@@ -249,13 +381,20 @@ _SUMS = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document from the lists of all buckets."""
-    held = [batch for batch in batches if batch.num_rows]
-    if held:
-        columns = [np.concatenate([batch[name].flatten().to_numpy() for batch in held]) for name in _SUMS]
-        ids, place = np.unique(columns[0], return_inverse=True)
-        sums = [np.bincount(place, values, len(ids)).astype(values.dtype) for values in columns[1:]]
-        yield pa.record_batch([ids, *sums], names=_SUMS)
+    """One row per text from the sums of all buckets."""
+    held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for at in range(batch.num_rows):
+            size = batch["size"][at].as_py()
+            ids, sums = held.setdefault(batch["part"][at].as_py(), (np.zeros(size, np.int64), np.zeros((4, size))))
+            if batch["ids"][at].is_valid:
+                ids[:] = _numbers(batch, "ids", at, np.int64)
+                sums[0] += _numbers(batch, "lengths", at, np.int64)
+            docs = _numbers(batch, "docs", at, np.uint32)
+            for place, (name, kind) in enumerate([("known", np.uint32), ("base", np.float64), ("score", np.float64)], 1):
+                sums[place, docs] += _numbers(batch, name, at, kind)
+    for ids, (lengths, known, base, score) in held.values():
+        yield pa.record_batch([ids, lengths.astype(np.int64), known.astype(np.int64), base, score], names=_SUMS)
 
 
 def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
@@ -273,22 +412,34 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str =
     absent = F.lit(-(1 << 63))
     texts = df.select(F.coalesce(F.col(doc_id).cast("long"), absent).alias("doc_id"), F.col(text).alias("text"),
                       F.coalesce(learn, F.lit(False)).alias("learn"))
-    # The buckets follow from the table alone, so scores are the same on every cluster.
-    buckets = max(8, texts.count() // BUCKET_TEXTS)
-
-    def dealt(learn_only: bool) -> DataFrame:
-        return texts.mapInArrow(_pack(buckets, learn_only), _PACKED).repartitionById(buckets, F.col("bucket"))
-
-    sums = (dealt(True).mapInArrow(_restaurants(settings, buckets), "place long, total long")
-            .groupBy("place").agg(F.sum("total").alias("total")).collect())
-    totals = np.zeros(CONTEXTS + 2 + settings.samples * (CONTEXTS + PARENTS + 1), np.int64)
-    for row in sums:
-        totals[row.place] = row.total
-    parts = dealt(False).mapInArrow(
-        _scores(settings, buckets, totals),
-        "part long, doc_id array<long>, n_tokens array<long>, n_known array<long>, base_score array<double>, score array<double>",
-    ).repartition("part").mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(int(totals[CONTEXTS])).alias("train_tokens"),
+    shape = _Shape.of(texts.count())
+    counts = settle(texts.where("learn").select("text").mapInArrow(_count(shape), _COUNTS)
+                    .repartitionById(shape.buckets, F.col("bucket")).mapInArrow(_merge(shape), _COUNTS + ", tokens long"))
+
+    def gathered(size: int, totals: _Totals | None) -> np.ndarray:
+        found = (counts.mapInArrow(_add(shape, settings, totals), "place long, total long")
+                 .groupBy("place").agg(F.sum("total").alias("total")).toArrow())
+        total = np.zeros(size, np.int64)
+        total[found["place"].to_numpy()] = found["total"].to_numpy()
+        return total
+
+    tables = shape.contexts + shape.parents + 1
+    first = gathered(shape.contexts + 2 + tables, None)
+    customers, (tokens, vocabulary), start = np.split(first, [shape.contexts, shape.contexts + 2])
+    totals = _Totals(customers, int(tokens), int(vocabulary), [_Sums.split(start, shape)])
+    for _ in range(settings.burn_in + settings.samples):
+        totals.past.append(_Sums.split(gathered(tables, totals), shape))
+
+    # A bucket with more than four times its share of the tokens gets a copy for each such amount.
+    share = max(1, 4 * totals.tokens // shape.buckets)
+    copied = counts.withColumn("copies", F.expr(f"int(tokens div {share}) + 1"))
+    copies = {row.bucket: row.copies for row in copied.where("copies > 1").select("bucket", "copies").collect()}
+    models = copied.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("tokens", "copies")
+    parts = (texts.mapInArrow(_deal(shape, copies), _DEALT).unionByName(models, allowMissingColumns=True)
+             .repartition(shape.buckets, "bucket", "copy").sortWithinPartitions("bucket", "copy", F.asc_nulls_first("part"))
+             .mapInArrow(_score(shape, settings, totals), _PARTS))
+    return parts.repartition("part").mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double").groupBy(
+        "doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
     ).withColumn("doc_id", F.nullif("doc_id", absent))

@@ -1,9 +1,10 @@
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.pitman_yor import score_texts
+from quarry.llm.pitman_yor import Settings, _Bucket, _Entries, _Predictor, _Shape, _Sums, _Totals, score_texts
 from tests.llm.texts import SCHEMA, documents, words
 
 
@@ -57,3 +58,24 @@ def test_scores_depend_on_the_texts_alone(spark):
             spark.conf.set(name, value)
     assert len(found[0]) == 70_000 and all(r.n_tokens == 4 for r in found[0].values())
     assert all(math.isclose(r.score, found[1][i].score, rel_tol=1e-9) for i, r in found[0].items())
+
+
+def test_probabilities_after_every_context_add_up_to_one():
+    shape, settings, rng = _Shape.of(1), Settings(), np.random.default_rng(4)
+    code, count = np.unique(rng.geometric(0.02, 5000) % 300 * shape.contexts + rng.integers(0, 40, 5000) * 97, return_counts=True)
+    word, context = np.divmod(code, shape.contexts)
+    known, sizes = np.unique(word, return_counts=True)
+    bucket = _Bucket(_Entries(known.astype(np.uint64), sizes, context, count), shape, settings)
+    customers = np.bincount(context, count, shape.contexts)
+    totals = _Totals(customers, int(count.sum()), len(known), [_Sums.split(bucket.tables(bucket.start()), shape)])
+    for _ in range(settings.burn_in + settings.samples):
+        *_, last = bucket.seatings(totals.past, totals.vocabulary, 1)
+        totals.past.append(_Sums.split(bucket.tables(last), shape))
+    predictor, asked = _Predictor(bucket, totals, 1), np.append(known, 1000).astype(np.uint64)  # 1000 stands for all unseen words
+    for after in (0, 97, 970, 5):  # the last one was never met
+        _, _, chance = predictor.scores(_Entries(asked, np.ones(len(asked), np.int64), np.full(len(asked), after), asked))
+        assert math.isclose((10 ** chance).sum(), 1, rel_tol=1e-9)
+
+
+def test_contexts_grow_with_the_texts():
+    assert [_Shape.of(n).contexts for n in (0, 10**4, 10**6, 10**8)] == [1 << 12, 1 << 12, 1 << 14, 1 << 18]
