@@ -16,6 +16,7 @@ tokens one slice of texts at a time. Buckets with frequent words are copied, and
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ from quarry.session import ship_package
 
 _END = np.uint64(0xE1D0F7E87)
 _CHILDREN = 1 << 6  # contexts that share a parent
+_SLICE = 1 << 20  # bytes of text whose tokens are sorted at a time
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ def _count(shape: _Shape):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE):
                 found, _ = _tokens(part, shape.contexts)
                 found.values = np.ones(len(found.values), np.int64)
                 rows = [{"bucket": b, **own.packed()} for b, own in _summed([found], shape.contexts).dealt(shape.buckets)]
@@ -299,7 +301,7 @@ class _Predictor:
         self.bucket, self.totals = bucket, totals
         (_, d1, _), (s2, s1, _) = bucket.settings.discounts, bucket.settings.strengths
         d2, keep = bucket.settings.discounts[0], bucket.settings.samples
-        seatings = list(bucket.seatings(totals.past[:-1], totals.vocabulary, seed))[-keep:]
+        seatings = deque(bucket.seatings(totals.past[:-1], totals.vocabulary, seed), keep)
         self.samples = []
         for seating, sums in zip(seatings, totals.past[-keep:]):
             leave, stay, at_root = bucket.levels(seating, sums, totals.vocabulary)
@@ -333,7 +335,7 @@ def _deal(shape: _Shape, copies: dict[int, int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE):
                 found, lengths = _tokens(part, shape.contexts)
                 ids = part["doc_id"].to_numpy()
                 # Slices with the same ids in the same order share a name, and their sums are added.
@@ -363,6 +365,7 @@ def _score(shape: _Shape, settings: Settings, totals: _Totals):
                 bucket, counts = batch["bucket"][at].as_py(), not batch["part"][at].is_valid
                 if counts or bucket != held:
                     known = _Entries.read(batch, at) if counts else nothing
+                    predictor = None  # frees the last bucket before the next one is built
                     held, predictor = bucket, _Predictor(_Bucket(known, shape, settings), totals, bucket)
                 if counts:
                     continue
