@@ -325,13 +325,16 @@ class _Predictor:
         return self.known[word], self.plain[word], np.log10(chance / len(self.samples))
 
 
-_DEALT = _COUNTS + ", copy int, part long, size int, ids binary, lengths binary"
-_DEALT_ARROW = pa.schema([*_COUNTS_ARROW, ("copy", pa.int32()), ("part", pa.int64()), ("size", pa.int32()),
+_DEALT = _COUNTS + ", task int, part long, size int, ids binary, lengths binary"
+_DEALT_ARROW = pa.schema([*_COUNTS_ARROW, ("task", pa.int32()), ("part", pa.int64()), ("size", pa.int32()),
                           ("ids", pa.binary()), ("lengths", pa.binary())])
 
 
-def _deal(shape: _Shape, copies: dict[int, int]):
-    """Tokens of a slice of texts, one row per bucket; the first row also has the texts' ids and lengths."""
+def _deal(shape: _Shape, tasks: dict[int, list[int]]):
+    """Tokens of a slice of texts, one row per bucket; the first row also has the texts' ids and lengths.
+
+    ``tasks`` lists the tasks of each bucket that has several; any other has the task of its own number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -340,8 +343,8 @@ def _deal(shape: _Shape, copies: dict[int, int]):
                 ids = part["doc_id"].to_numpy()
                 # Slices with the same ids in the same order share a name, and their sums are added.
                 name = int(mix(ids.view(np.uint64) + mix(np.arange(len(ids), dtype=np.uint64))).sum().view(np.int64))
-                rows = [{"bucket": b, **own.packed(), "copy": name % copies.get(b, 1), "part": name, "size": len(ids)}
-                        for b, own in found.dealt(shape.buckets)]
+                rows = [{"bucket": b, **own.packed(), "task": tasks[b][name % len(tasks[b])] if b in tasks else b,
+                         "part": name, "size": len(ids)} for b, own in found.dealt(shape.buckets)]
                 rows[0] |= {"ids": _planes(ids, np.int64), "lengths": _planes(lengths, np.int64)}
                 yield pa.RecordBatch.from_pylist(rows, schema=_DEALT_ARROW)
 
@@ -433,13 +436,19 @@ def score_texts(df: DataFrame, learn: Column, text: str = "text", doc_id: str =
     for _ in range(settings.burn_in + settings.samples):
         totals.past.append(_Sums.split(gathered(tables, totals), shape))
 
-    # A bucket with more than four times its share of the tokens gets a copy for each such amount.
-    share = max(1, 4 * totals.tokens // shape.buckets)
-    copied = counts.withColumn("copies", F.expr(f"int(tokens div {share}) + 1"))
-    copies = {row.bucket: row.copies for row in copied.where("copies > 1").select("bucket", "copies").collect()}
-    models = copied.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("tokens", "copies")
-    parts = (texts.mapInArrow(_deal(shape, copies), _DEALT).unionByName(models, allowMissingColumns=True)
-             .repartition(shape.buckets, "bucket", "copy").sortWithinPartitions("bucket", "copy", F.asc_nulls_first("part"))
+    # A bucket with more than twice its share of the tokens gets another task for each such amount.
+    share = max(1, 2 * totals.tokens // shape.buckets)
+    tasks, used = {}, shape.buckets
+    for row in counts.where(F.col("tokens") >= share).select("bucket", F.expr(f"int(tokens div {share})").alias("more")).orderBy("bucket").collect():
+        tasks[row.bucket] = [row.bucket, *range(used, used + row.more)]
+        used += row.more
+    own = F.array("bucket")
+    if tasks:
+        several = F.create_map(*[part for bucket, ids in tasks.items() for part in (F.lit(bucket), F.array(*map(F.lit, ids)))])
+        own = F.coalesce(several[F.col("bucket")], own)
+    models = counts.withColumn("task", F.explode(own)).drop("tokens")
+    parts = (texts.mapInArrow(_deal(shape, tasks), _DEALT).unionByName(models, allowMissingColumns=True)
+             .repartitionById(used, F.col("task")).sortWithinPartitions(F.asc_nulls_first("part"))
              .mapInArrow(_score(shape, settings, totals), _PARTS))
     return parts.repartition("part").mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double").groupBy(
         "doc_id").agg(
