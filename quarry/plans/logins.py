@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.nearest import with_nearest
 from quarry.session import use_utc, work_dir
-from quarry.sources.messages import decode_hosts, distinct_records, valid_logins
+from quarry.sources.messages import decode_hosts, distinct_records, valid_hosts, valid_logins
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import sinks, upsert
 from quarry.streaming.topics import stream_hosts, stream_logins
@@ -347,3 +348,31 @@ m AS (SELECT lg.msg_partition, lg.msg_offset, lg.staff_id, lg.login_time, d.name
 SELECT * FROM m
 QUALIFY row_number() OVER (PARTITION BY msg_partition, msg_offset ORDER BY s_dt DESC NULLS LAST) = 1
 """
+
+
+def service_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Logins, staff and hosts per UTC day and service that the host ran at the moment of the login."""
+    use_utc(spark)
+    starts = valid_hosts(read_table(spark, root, "host_msgs"))
+    return usage_by_service(logins(spark, root), starts)
+
+
+def usage_by_service(entered: DataFrame, starts: DataFrame) -> DataFrame:
+    """Daily use of the service of each host's latest start at or before a login; null if there is none or it names none."""
+    start = F.struct("start_time", "msg_partition", "msg_offset", "service")
+    both = entered.select(*LOGIN_KEYS).distinct().withColumnRenamed("login_time", "at").unionByName(
+        starts.select("host_id", F.col("start_time").alias("at"), start.alias("start")), allowMissingColumns=True)
+    hour = F.floor(F.unix_micros("at") / 3_600_000_000)
+    return (with_nearest(both, "host_id", "at", hour, ["start"]).filter("staff_id is not null")
+            .groupBy(F.col("start.service").alias("service"), F.to_date("at").alias("day"))
+            .agg(F.count("*").alias("logins"), F.count_distinct("staff_id").alias("staff"), F.count_distinct("host_id").alias("hosts")))
+
+
+SERVICE_USAGE_SQL = f"""WITH {VALID_HOSTS_CTE}, {VALID_LOGINS_CTE},
+d AS (SELECT DISTINCT staff_id, host_id, login_time FROM lg),
+m AS (SELECT d.*, hs.service FROM d LEFT JOIN hs ON hs.host_id = d.host_id AND hs.start_time <= d.login_time
+      QUALIFY row_number() OVER (PARTITION BY d.staff_id, d.host_id, d.login_time
+                                 ORDER BY start_time DESC NULLS LAST, hs.msg_partition DESC, hs.msg_offset DESC) = 1)
+SELECT service, CAST(login_time AS DATE) AS day, count(*) AS logins, count(DISTINCT staff_id) AS staff, count(DISTINCT host_id) AS hosts
+FROM m GROUP BY 1, 2
+"""

@@ -552,3 +552,54 @@ DAILY_CHANGE_SET_SQL = """
 SELECT * FROM staff_changes
 QUALIFY row_number() OVER (PARTITION BY batch_day, staff_id ORDER BY changed_at DESC, change_id DESC) = 1
 """
+
+
+def payroll_history(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, payroll, joiners and leavers of every department on each day on which staff changed."""
+    use_utc(spark)
+    return payroll_by_day(read_table(spark, root, "staff"), read_table(spark, root, "staff_changes"))
+
+
+def payroll_by_day(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history that ``changes`` make of ``roster``, the state before them, at the end of each day with changes.
+
+    A person's last change of a day counts, nulls included. Each move is booked as a departure from the old state
+    and an arrival in the new one; running sums over the days, a few rows per department, give the history.
+    """
+    state = F.struct("dept", F.coalesce("salary", F.lit(0)).alias("salary"))
+    latest = (changes.groupBy("staff_id", F.to_date("changed_at").alias("day"))
+              .agg(F.max_by(state, F.struct("changed_at", "change_id")).alias("new")))
+    opening = roster.select("staff_id", F.lit(None).cast("date").alias("day"), state.alias("new"))
+    moves = opening.unionByName(latest).withColumn("old", F.lag("new").over(Window.partitionBy("staff_id").orderBy("day")))
+    moved = (F.col("day").isNotNull() & ~F.col("old.dept").eqNullSafe(F.col("new.dept"))).cast("int")
+    booked = lambda side, sign: F.struct(
+        F.col(f"{side}.dept").alias("dept"), F.lit(sign).alias("heads"), (F.col(f"{side}.salary") * sign).alias("pay"),
+        (moved if sign > 0 else F.lit(0)).alias("joined"), (moved if sign < 0 else F.lit(0)).alias("left"))
+    daily = (moves.select("day", F.inline(F.array(booked("new", 1), booked("old", -1)))).filter("dept is not null")
+             .groupBy("dept", "day").agg(*[F.sum(c).alias(c) for c in ("heads", "pay", "joined", "left")]))
+    depts = roster.select("dept").unionAll(changes.select("dept")).filter("dept is not null").distinct()
+    days = changes.agg(F.collect_set(F.to_date("changed_at"))).scalar()  # a calendar, however many changes there are
+    grid = depts.select("dept", F.explode(F.array_append(days, F.lit(None).cast("date"))).alias("day")).alias("g")
+    booked_days = daily.alias("d")
+    full = grid.join(booked_days, (F.col("g.dept") == F.col("d.dept")) & F.col("g.day").eqNullSafe(F.col("d.day")), "left").select(
+        "g.dept", "g.day", *[F.coalesce(F.col(f"d.{c}"), F.lit(0)).alias(c) for c in ("heads", "pay", "joined", "left")])
+    so_far = Window.partitionBy("dept").orderBy("day")
+    return full.select("day", "dept", F.sum("heads").over(so_far).alias("headcount"), F.sum("pay").over(so_far).alias("payroll"),
+                       F.col("joined").alias("joiners"), F.col("left").alias("leavers")).filter("day is not null")
+
+
+PAYROLL_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT CAST(changed_at AS DATE) AS day FROM staff_changes),
+depts AS (SELECT dept FROM staff WHERE dept IS NOT NULL UNION SELECT dept FROM staff_changes WHERE dept IS NOT NULL),
+c AS (SELECT staff_id, CAST(changed_at AS DATE) AS day, dept, salary FROM staff_changes
+      QUALIFY row_number() OVER (PARTITION BY staff_id, CAST(changed_at AS DATE) ORDER BY changed_at DESC, change_id DESC) = 1),
+v AS (SELECT staff_id, DATE '0001-01-01' AS day, dept, salary FROM staff UNION ALL SELECT * FROM c),
+spans AS (SELECT *, lead(day, 1, DATE '9999-12-31') OVER w AS until, lag(dept) OVER w AS was FROM v WINDOW w AS (PARTITION BY staff_id ORDER BY day)),
+held AS (SELECT d.day, s.dept, count(*) AS headcount, sum(coalesce(salary, 0)) AS payroll,
+                count(*) FILTER (s.day = d.day AND s.was IS DISTINCT FROM s.dept) AS joiners
+         FROM days d JOIN spans s ON s.day <= d.day AND d.day < s.until GROUP BY 1, 2),
+gone AS (SELECT day, was AS dept, count(*) AS leavers FROM spans WHERE was IS NOT NULL AND was IS DISTINCT FROM dept GROUP BY 1, 2)
+SELECT day, dept, coalesce(headcount, 0) AS headcount, CAST(coalesce(payroll, 0) AS BIGINT) AS payroll,
+       coalesce(joiners, 0) AS joiners, coalesce(leavers, 0) AS leavers
+FROM days CROSS JOIN depts LEFT JOIN held USING (day, dept) LEFT JOIN gone USING (day, dept)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import salted_join
-from quarry.session import ship_package, use_utc, work_dir
+from quarry.session import settle, ship_package, use_utc, work_dir
 from quarry.sources.messages import (RECORD_KEY, TRADE_SCHEMA, decode_trades, distinct_records, is_json_object, json_object, payload_text,
                                      valid_trades)
 from quarry.sources.tables import read_table, stream_table
@@ -194,6 +194,12 @@ def _profit_windows(spark: SparkSession, root: str, closed: bool) -> DataFrame:
     return lateness.replayed_windows(spark, f"{out}/table", _profit_aggs("trades"), closed=closed)
 
 
+def watermark_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How many late trades each watermark delay would lose from the five-minute profit windows."""
+    arrived = settle(trades(spark, root).select(*RECORD_KEY, "arrival_time", "event_time"))
+    return lateness.delay_needs(arrived)
+
+
 def profit_window_update(spark: SparkSession, root: str) -> DataFrame:
     """Final signed profit per 5-minute window, trades late by 15 minutes dropped."""
     return _profit_windows(spark, root, closed=False)
@@ -575,3 +581,13 @@ SELECT symbol, min(event_time) AS session_start, max(event_time) + INTERVAL 30 M
        count(*) AS trades, CAST(sum(amount) AS BIGINT) AS volume, CAST(sum(profit) AS BIGINT) AS net
 FROM s GROUP BY symbol, sid
 """
+
+WATERMARK_DELAYS_SQL = f"""WITH {VALID_TRADES_CTE},
+a AS (SELECT epoch_us(event_time) // 60000000 AS m,
+             max(epoch_us(event_time) // 60000000) OVER (ORDER BY msg_ts, msg_partition, msg_offset
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM t),
+n AS (SELECT greatest(coalesce(seen - (m // 5 + 1) * 5 + 1, 0), 0) AS need FROM a)
+SELECT CAST(need AS BIGINT) AS delay_minutes, count(*) AS trades,
+       CAST(sum(count(*)) OVER () - sum(count(*)) OVER (ORDER BY need) AS BIGINT) AS lost
+FROM n GROUP BY need
+"""

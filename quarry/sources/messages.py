@@ -113,6 +113,15 @@ def decode_trades(records: DataFrame) -> DataFrame:
     )
 
 
+def trade_fault(text: Column) -> Column:
+    """The first fault that keeps a payload from being a valid trade: unreadable, id, type, amount or time; null if none."""
+    p = json_object(text, TRADE_SCHEMA)
+    known_side = F.lower(F.trim(p["type"])).isin("buy", "sell")
+    return (F.when(~F.coalesce(is_json_object(text), F.lit(False)), "unreadable").when(p["id"].isNull(), "id")
+            .when(~F.coalesce(known_side, F.lit(False)), "type").when(p["amount"].isNull(), "amount")
+            .when(parse_payload_time(p["time"]).isNull(), "time"))
+
+
 def valid_trades(msgs: DataFrame) -> DataFrame:
     """Distinct records decoded as trades, invalid ones left out.
 
