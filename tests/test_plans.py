@@ -42,3 +42,8 @@ def test_native_jobs_run_no_python(spark, small, job):
 
 def test_top_k_is_a_per_task_top_k(spark, small):
     assert "TakeOrderedAndProject" in plan(trades.top_k(spark, small))
+
+
+def test_trade_payloads_are_parsed_once(spark, small):
+    parsed = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    assert parsed(trades.trades(spark, small)) == 1
