@@ -47,3 +47,7 @@ def test_top_k_is_a_per_task_top_k(spark, small):
 def test_trade_payloads_are_parsed_once(spark, small):
     parsed = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
     assert parsed(trades.trades(spark, small)) == 1
+
+
+def test_sessions_are_found_from_stored_sums(spark, small):
+    assert "from_json(" not in trades.symbol_sessions(spark, small)._jdf.queryExecution().optimizedPlan().toString()
