@@ -109,3 +109,34 @@ def test_update_mode_restart_gives_same_final_table(spark, small):
     run()
     got = sinks.latest_from_batches(spark, f"{base}/out", ["symbol"])
     assert_same_rows(got, duck(small), TR.RUNNING_TOTAL_SQL)
+
+
+def landed_trades(spark, folder):
+    """Ten trades made up for the test, and a folder in which they have landed twice."""
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    payload = b"{'id': 'A', 'type': 'buy', 'amount': 1, 'time': '04-03-2024-00-00'}"
+    rows = spark.createDataFrame([(0, n, "trades", None, payload, at) for n in range(10)], ingest.MESSAGE_SCHEMA)
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    return ingest.landed_files(spark, folder, "parquet", ingest.MESSAGE_SCHEMA, max_files=1)
+
+
+def assert_state_on_disk(spark, query):
+    operators = query.lastProgress["stateOperators"]
+    assert operators and all("rocksdbPutCount" in op["customMetrics"] for op in operators)
+    assert spark.conf.get(sinks.STATE_PROVIDER, None) is None
+
+
+def test_totals_remember_records_on_disk(spark, tmp_path):
+    from quarry.streaming.topics import signed_totals, stream_trades
+    totals = signed_totals(stream_trades(landed_trades(spark, f"{tmp_path}/landing")), "symbol")
+    query = sinks.to_batches(totals, f"{tmp_path}/out", f"{tmp_path}/ckpt", "update")
+    assert_state_on_disk(spark, query)
+    assert [r["trades"] for r in sinks.latest_from_batches(spark, f"{tmp_path}/out", ["symbol"]).collect()] == [10]
+
+
+def test_ingest_remembers_records_on_disk(spark, tmp_path):
+    landed_trades(spark, f"{tmp_path}/landing")
+    query = ingest.ingest_trades(spark, f"{tmp_path}/landing", f"{tmp_path}/trades", f"{tmp_path}/bad", f"{tmp_path}/ckpt", max_files=1)
+    assert_state_on_disk(spark, query)
+    assert ingest.read_ingested(spark, f"{tmp_path}/trades").count() == 10
